@@ -108,15 +108,16 @@ def percentile_rank(df: DataFrame, value: str, by: Sequence[str] = (),
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                      edges: Sequence[float] | None = None) -> DataFrame:
+                      edges: Sequence[float] | None = None, weight: str | None = None) -> DataFrame:
     """Percentiles linearly interpolated between order statistics (NumPy's default).
 
     One row per group and prob: ``(by..., prob, n, value)`` where ``value`` is the
     order statistic at position ``(n - 1) * prob``, interpolated. Exact, and no group
-    is collected into one task.
+    is collected into one task. ``weight`` (a whole number per row) lets one row stand
+    for several equal values.
     """
     keys = list(by)
-    ranks, totals = value_ranks(df, value, keys, edges=edges)
+    ranks, totals = value_ranks(df, value, keys, weight=weight, edges=edges)
     groups = totals.select(*keys, "_n").dropDuplicates(keys) if keys else totals.select("_n").limit(1)
     targets = (groups
                .withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
