@@ -130,3 +130,18 @@ def seconds_between(start, end) -> Column:
 def utc_wall_clock(ts) -> Column:
     """A timestamp as its UTC wall-clock time (``timestamp_ntz``), whatever the session zone."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+
+
+def utc_timestamp(value) -> Column:
+    """A wall-clock time read as UTC, as a timestamp, whatever the session zone.
+
+    ``value`` is a ``yyyy-MM-dd HH:mm:ss`` string (or a column of them).
+    """
+    ntz = (F.lit(value) if isinstance(value, str) else _c(value)).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+
+
+def format_utc_ms(ms: int) -> str:
+    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in UTC (a driver-side scalar)."""
+    import datetime
+    return datetime.datetime.fromtimestamp(ms / 1000, tz=datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
