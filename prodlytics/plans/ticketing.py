@@ -326,3 +326,166 @@ def ticketing_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states the result of the job of the same subject over the raw tables,
+# registered as views under their table names; the tests compare the two.
+
+ACTIVE_VISITORS_SQL = """
+WITH v AS (SELECT uid, CAST(start_ts AT TIME ZONE 'UTC' AS DATE) AS d FROM visits)
+SELECT 'day' AS grain, strftime(d, '%Y-%m-%d') AS period, count(DISTINCT uid) AS users FROM v GROUP BY 1, 2
+UNION ALL SELECT 'week', strftime(d, '%Y-%W'), count(DISTINCT uid) FROM v GROUP BY 1, 2
+UNION ALL SELECT 'month', strftime(d, '%Y-%m'), count(DISTINCT uid) FROM v GROUP BY 1, 2
+"""
+
+DEVICE_ACTIVITY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM visits),
+x AS (SELECT device, uid, CAST(start_ts AT TIME ZONE 'UTC' AS DATE) AS d,
+             floor((epoch_us(end_ts) - epoch_us(start_ts)) / 1000000.0) AS len FROM v)
+SELECT device, 'day' AS grain, strftime(d, '%Y-%m-%d') AS period, count(DISTINCT uid) AS users,
+       count(*) AS sessions, avg(len) AS mean_seconds FROM x GROUP BY 1, 2, 3
+UNION ALL SELECT device, 'week', strftime(d, '%Y-%W'), count(DISTINCT uid), count(*), avg(len) FROM x GROUP BY 1, 2, 3
+UNION ALL SELECT device, 'month', strftime(d, '%Y-%m'), count(DISTINCT uid), count(*), avg(len) FROM x GROUP BY 1, 2, 3
+"""
+
+DAILY_SESSIONS_PER_VISITOR_SQL = """
+WITH v AS (SELECT DISTINCT * FROM visits)
+SELECT CAST(start_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS sessions, count(DISTINCT uid) AS users,
+       count(*) / count(DISTINCT uid) AS sessions_per_user
+FROM v GROUP BY 1
+"""
+
+SESSION_LENGTH_SUMMARY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM visits),
+l AS (SELECT CAST(floor((epoch_us(end_ts) - epoch_us(start_ts)) / 1000000.0) AS BIGINT) AS len FROM v),
+c AS (SELECT len, count(*) AS n FROM l GROUP BY len)
+SELECT (SELECT count(*) FROM l) AS sessions, (SELECT avg(len) FROM l) AS mean_seconds,
+       (SELECT quantile_cont(len, 0.5) FROM l) AS median_seconds,
+       (SELECT list(len ORDER BY len) FROM c WHERE n = (SELECT max(n) FROM c)) AS modes
+"""
+
+MONTHLY_VISITOR_RETENTION_SQL = """
+WITH um AS (SELECT DISTINCT uid, CAST(date_trunc('month', start_ts AT TIME ZONE 'UTC') AS DATE) AS m FROM visits),
+c AS (SELECT uid, min(m) AS cohort FROM um GROUP BY uid),
+cells AS (SELECT c.cohort AS cohort_month, CAST(date_diff('month', c.cohort, um.m) AS INTEGER) AS age,
+                 count(*) AS users
+          FROM um JOIN c USING (uid) GROUP BY 1, 2)
+SELECT cohort_month, age, users,
+       max(CASE WHEN age = 0 THEN users END) OVER (PARTITION BY cohort_month) AS cohort_users,
+       users / max(CASE WHEN age = 0 THEN users END) OVER (PARTITION BY cohort_month) AS retention
+FROM cells
+"""
+
+BUYER_COHORT_MATRIX_SQL = """
+WITH um AS (SELECT DISTINCT uid, CAST(date_trunc('month', buy_ts AT TIME ZONE 'UTC') AS DATE) AS m FROM purchases),
+c AS (SELECT uid, min(m) AS cohort FROM um GROUP BY uid)
+SELECT c.cohort AS cohort_month, um.m AS month, count(*) AS users FROM um JOIN c USING (uid) GROUP BY 1, 2
+"""
+
+FIRST_VISIT_BUYER_RETENTION_SQL = """
+WITH fv AS (SELECT uid, CAST(date_trunc('month', (min(start_ts) AT TIME ZONE 'UTC')) AS DATE) AS cohort
+            FROM visits GROUP BY uid),
+bm AS (SELECT DISTINCT uid, CAST(date_trunc('month', buy_ts AT TIME ZONE 'UTC') AS DATE) AS m FROM purchases),
+cells AS (SELECT fv.cohort AS cohort_month, CAST(date_diff('month', fv.cohort, bm.m) AS INTEGER) AS age,
+                 count(*) AS buyers FROM bm JOIN fv USING (uid) GROUP BY 1, 2),
+b AS (SELECT *, coalesce(max(CASE WHEN age = 0 THEN buyers END) OVER (PARTITION BY cohort_month), 0) AS base_buyers
+      FROM cells)
+SELECT cohort_month, age, buyers, base_buyers, buyers / nullif(base_buyers, 0) AS ratio FROM b
+"""
+
+DAYS_TO_FIRST_PURCHASE_SQL = """
+WITH fv AS (SELECT uid, CAST((min(start_ts) AT TIME ZONE 'UTC') AS DATE) AS d FROM visits GROUP BY uid),
+fp AS (SELECT uid, CAST((min(buy_ts) AT TIME ZONE 'UTC') AS DATE) AS d FROM purchases GROUP BY uid)
+SELECT CAST(fp.d - fv.d AS INTEGER) AS days, count(*) AS buyers FROM fp JOIN fv USING (uid) GROUP BY 1
+"""
+
+MONTHLY_ORDER_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases)
+SELECT CAST(date_trunc('month', buy_ts AT TIME ZONE 'UTC') AS DATE) AS month, count(DISTINCT uid) AS buyers,
+       count(*) AS orders, sum(revenue) AS revenue, sum(revenue) / count(*) AS mean_order,
+       avg(CASE WHEN revenue > 0 THEN revenue END) AS mean_order_nonzero
+FROM p GROUP BY 1
+"""
+
+_BUYER_MONTHS = """
+p AS (SELECT DISTINCT * FROM purchases),
+pm AS (SELECT uid, CAST(date_trunc('month', buy_ts AT TIME ZONE 'UTC') AS DATE) AS m, sum(revenue) AS rev
+       FROM p GROUP BY 1, 2),
+co AS (SELECT uid, min(m) AS cohort FROM pm GROUP BY uid),
+bm AS (SELECT pm.uid, co.cohort, CAST(date_diff('month', co.cohort, pm.m) AS INTEGER) AS age, pm.rev
+       FROM pm JOIN co USING (uid))
+"""
+
+COHORT_LIFETIME_VALUE_SQL = "WITH " + _BUYER_MONTHS + """,
+cells AS (SELECT cohort AS cohort_month, age, sum(rev) AS revenue FROM bm GROUP BY 1, 2),
+sz AS (SELECT cohort AS cohort_month, count(*) AS cohort_size FROM co GROUP BY 1)
+SELECT cohort_month, age, cohort_size, revenue, revenue / cohort_size AS ltv,
+       sum(revenue) OVER (PARTITION BY cohort_month ORDER BY age
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / cohort_size AS cum_ltv
+FROM cells JOIN sz USING (cohort_month)
+"""
+
+COHORT_REVENUE_PER_ACTIVE_BUYER_SQL = "WITH " + _BUYER_MONTHS + """
+SELECT cohort AS cohort_month, age, count(*) AS buyers, sum(rev) AS revenue, sum(rev) / count(*) AS revenue_per_buyer
+FROM bm GROUP BY 1, 2
+"""
+
+COHORT_ACQUISITION_COST_SQL = """
+WITH f AS (SELECT uid, CAST(date_trunc('month', (min(buy_ts) AT TIME ZONE 'UTC')) AS DATE) AS month
+           FROM purchases GROUP BY uid),
+nb AS (SELECT month, count(*) AS new_buyers FROM f GROUP BY 1),
+sp AS (SELECT CAST(date_trunc('month', cost_date) AS DATE) AS month, sum(costs) AS spend FROM ad_costs GROUP BY 1),
+m AS (SELECT coalesce(nb.month, sp.month) AS cohort_month, coalesce(sp.spend, 0.0) AS spend,
+             coalesce(nb.new_buyers, 0) AS new_buyers
+      FROM nb FULL OUTER JOIN sp ON nb.month = sp.month)
+SELECT cohort_month, spend, new_buyers, spend / nullif(new_buyers, 0) AS cac FROM m
+UNION ALL
+SELECT NULL, sum(spend), CAST(sum(new_buyers) AS BIGINT), sum(spend) / nullif(sum(new_buyers), 0) FROM m
+"""
+
+SPEND_CUBE_SQL = """
+SELECT source_id, CAST(date_trunc('month', cost_date) AS DATE) AS month, sum(costs) AS spend, count(*) AS days
+FROM ad_costs GROUP BY CUBE (source_id, CAST(date_trunc('month', cost_date) AS DATE))
+"""
+
+SAME_DAY_ATTRIBUTION_SQL = """
+WITH v AS (SELECT DISTINCT * FROM visits), p AS (SELECT DISTINCT * FROM purchases),
+ds AS (SELECT uid, CAST(start_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+              first(source_id ORDER BY start_ts, source_id) AS source_id
+       FROM v GROUP BY 1, 2)
+SELECT ds.source_id, CAST(date_trunc('month', p.buy_ts AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*) AS orders, sum(p.revenue) AS revenue
+FROM p LEFT JOIN ds ON p.uid = ds.uid AND CAST(p.buy_ts AT TIME ZONE 'UTC' AS DATE) = ds.day
+GROUP BY 1, 2
+"""
+
+SOURCE_COHORT_ROMI_SQL = "WITH " + _BUYER_MONTHS + """,
+v AS (SELECT DISTINCT * FROM visits),
+us AS (SELECT uid, first(source_id ORDER BY start_ts, source_id) AS source_id FROM v GROUP BY uid),
+b AS (SELECT bm.*, us.source_id FROM bm JOIN us USING (uid)),
+cells AS (SELECT source_id, cohort AS cohort_month, age, sum(rev) AS revenue FROM b GROUP BY 1, 2, 3),
+sz AS (SELECT source_id, cohort AS cohort_month, count(DISTINCT uid) AS buyers FROM b GROUP BY 1, 2),
+sp AS (SELECT source_id, CAST(date_trunc('month', cost_date) AS DATE) AS cohort_month, sum(costs) AS spend
+       FROM (SELECT DISTINCT * FROM ad_costs) GROUP BY 1, 2),
+r AS (SELECT source_id, cohort_month, age, buyers, revenue,
+             sum(revenue) OVER (PARTITION BY source_id, cohort_month ORDER BY age
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / buyers AS ltv,
+             spend / buyers AS cac
+      FROM cells JOIN sz USING (source_id, cohort_month) LEFT JOIN sp USING (source_id, cohort_month))
+SELECT source_id, cohort_month, age, buyers, revenue, ltv, cac, ltv / nullif(cac, 0) AS romi FROM r
+"""
+
+MEAN_ROMI_CURVE_SQL = "WITH rr AS (" + SOURCE_COHORT_ROMI_SQL + """)
+SELECT source_id, age, count(romi) AS cohorts, avg(romi) AS mean_romi, avg(romi) >= 1 AS paid_off
+FROM rr GROUP BY 1, 2
+"""
+
+DISTINCT_VISITS_SQL = "SELECT DISTINCT uid, device, source_id, start_ts AT TIME ZONE 'UTC' AS start_ts, " \
+                      "end_ts AT TIME ZONE 'UTC' AS end_ts FROM visits"
+
+REPEATED_VISITS_SQL = """
+SELECT uid, device, source_id, start_ts AT TIME ZONE 'UTC' AS start_ts, end_ts AT TIME ZONE 'UTC' AS end_ts,
+       count(*) AS copies
+FROM visits GROUP BY uid, device, source_id, start_ts, end_ts HAVING count(*) >= 2
+"""
