@@ -20,7 +20,8 @@ from prodlytics.operators.cohorts import retention_table, user_periods
 from prodlytics.operators.hypothesis import z_test_columns
 from prodlytics.operators.profiling import describe_discrete, value_counts
 from prodlytics.operators.ranks import exact_percentiles
-from prodlytics.sources.app_events import good_events, ingest_app_events
+from prodlytics.sources.app_events import (CANONICAL_NAME_SQL, CLEAN_EVENTS_SQL, KNOWN_NAMES_SQL,
+                                           good_events, ingest_app_events)
 from prodlytics.sources.sinks import write_table
 from prodlytics.session import run_dir
 from prodlytics.sources.tables import load
@@ -225,3 +226,110 @@ def classifieds_conversion_job(spark: SparkSession, data_dir: str, output: str |
     write_table(weekly_retention(spark, data_dir), f"{target}/weekly_retention")
     write_table(tips_conversion_test(spark, data_dir), f"{target}/tips_test")
     return spark.read.parquet(f"{target}/tips_test")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_GOOD = "g AS (" + CLEAN_EVENTS_SQL + ")"
+
+RAW_NAME_MAPPING_SQL = f"""
+SELECT event_name AS raw_name,
+       CASE WHEN {CANONICAL_NAME_SQL.format(c='event_name')} IN {KNOWN_NAMES_SQL}
+            THEN {CANONICAL_NAME_SQL.format(c='event_name')} END AS canonical,
+       count(*) AS rows
+FROM app_events GROUP BY event_name
+"""
+
+EVENT_CATEGORY_SQL = """
+WITH n AS (SELECT lower(regexp_replace(event_name, '^\\s+|\\s+$', '', 'g')) AS name, count(*) AS rows
+           FROM app_events GROUP BY 1)
+SELECT name,
+       CASE WHEN contains(name, 'purchase') OR contains(name, 'cart') THEN 'buying'
+            WHEN contains(name, 'contacts') THEN 'contact'
+            WHEN contains(name, 'search') OR contains(name, 'map') THEN 'finding'
+            WHEN contains(name, 'tips') AND contains(name, 'click') THEN 'tips_click'
+            WHEN contains(name, 'tips') OR contains(name, 'photos') OR contains(name, 'favorites') THEN 'browsing'
+       END AS category, rows
+FROM n
+"""
+
+CUTOFF_IMPACT_SQL = """
+WITH a AS (SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) >= DATE '2025-10-13' AS kept FROM app_events)
+SELECT count(*) AS rows_total, count_if(kept) AS rows_kept, 100.0 * count_if(kept) / count(*) AS pct_rows,
+       count(DISTINCT user_id) AS users_total, count(DISTINCT CASE WHEN kept THEN user_id END) AS users_kept,
+       100.0 * count(DISTINCT CASE WHEN kept THEN user_id END) / count(DISTINCT user_id) AS pct_users
+FROM a
+"""
+
+DEVICE_VALUE_COUNTS_SQL = """
+SELECT device AS value, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM app_events GROUP BY device
+"""
+
+EVENTS_PER_USER_SUMMARY_SQL = "WITH " + _GOOD + """,
+u AS (SELECT user_id, count(*) AS events FROM g GROUP BY user_id)
+SELECT count(*) AS users, avg(events) AS mean_events, quantile_cont(events, 0.5) AS median_events,
+       min(events) AS min_events, max(events) AS max_events, count_if(events = 1) AS single_event_users
+FROM u
+"""
+
+FUNNEL_REACH_SQL = "WITH " + _GOOD + """,
+steps AS (SELECT * FROM (VALUES (1, 'main_screen'), (2, 'product_page'), (3, 'product_cart'), (4, 'purchase'))
+          AS s(position, step)),
+per AS (SELECT s.position, s.step, count(g.user_id) AS events, count(DISTINCT g.user_id) AS users
+        FROM steps s LEFT JOIN g ON g.event_name = s.step GROUP BY 1, 2),
+tot AS (SELECT count(DISTINCT user_id) AS all_users FROM g)
+SELECT position, step, events, users, 100.0 * users / nullif(all_users, 0) AS pct_all,
+       CASE WHEN position = 1 THEN CASE WHEN users > 0 THEN 100.0 END
+            ELSE 100.0 * users / nullif(lag(users) OVER (ORDER BY position), 0) END AS pct_previous,
+       100.0 * users / nullif(first_value(users) OVER (ORDER BY position), 0) AS pct_first
+FROM per, tot
+"""
+
+ANCHORED_FUNNEL_SQL = "WITH " + _GOOD + """,
+a AS (SELECT DISTINCT user_id FROM g WHERE event_name = 'tips_show'),
+steps AS (SELECT * FROM (VALUES ('main_screen'), ('product_page'), ('contacts_show')) AS s(step))
+SELECT 'tips_show' AS anchor, s.step,
+       (SELECT count(DISTINCT g.user_id) FROM g JOIN a USING (user_id) WHERE g.event_name = s.step) AS users,
+       (SELECT count(*) FROM a) AS anchor_users,
+       100.0 * (SELECT count(DISTINCT g.user_id) FROM g JOIN a USING (user_id) WHERE g.event_name = s.step)
+             / nullif((SELECT count(*) FROM a), 0) AS pct
+FROM steps s
+"""
+
+BEHAVIOUR_SEGMENTS_SQL = "WITH " + _GOOD + """,
+f AS (SELECT user_id,
+             bool_or(event_name = 'tips_show') AS a1, bool_or(event_name = 'tips_click') AS a2,
+             bool_or(event_name = 'search') AS a3, bool_or(event_name = 'map') AS a4,
+             bool_or(event_name = 'photos_show') AS a5, bool_or(event_name = 'favorites_add') AS a6,
+             bool_or(event_name = 'contacts_show') AS t
+      FROM g GROUP BY user_id)
+SELECT concat_ws('+', CASE WHEN a1 THEN 'tips_show' END, CASE WHEN a2 THEN 'tips_click' END,
+                 CASE WHEN a3 THEN 'search' END, CASE WHEN a4 THEN 'map' END,
+                 CASE WHEN a5 THEN 'photos_show' END, CASE WHEN a6 THEN 'favorites_add' END) AS segment,
+       count(*) AS users, count_if(t) AS converted, count_if(t) / count(*) AS rate
+FROM f GROUP BY 1
+"""
+
+WEEKLY_APP_RETENTION_SQL = "WITH " + _GOOD + """,
+uw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS w FROM g),
+c AS (SELECT user_id, min(w) AS cohort FROM uw GROUP BY user_id),
+cells AS (SELECT c.cohort AS cohort_week, CAST((uw.w - c.cohort) // 7 AS INTEGER) AS age, count(*) AS users
+          FROM uw JOIN c USING (user_id) GROUP BY 1, 2)
+SELECT cohort_week, age, users,
+       coalesce(max(CASE WHEN age = 0 THEN users END) OVER (PARTITION BY cohort_week), 0) AS cohort_users,
+       users / nullif(coalesce(max(CASE WHEN age = 0 THEN users END) OVER (PARTITION BY cohort_week), 0), 0)
+         AS retention
+FROM cells
+"""
+
+DAILY_EVENTS_BY_NAME_SQL = "WITH " + _GOOD + """
+SELECT event_date AS day, event_name AS dim_value, count(*) AS events, count(DISTINCT user_id) AS users
+FROM g GROUP BY 1, 2
+"""
+
+DEVICE_ORDER_QUANTILES_SQL = "WITH " + _GOOD + """,
+o AS (SELECT device, amount FROM g WHERE event_name = 'purchase' AND amount IS NOT NULL)
+SELECT device, unnest([0.5, 0.9, 0.95, 0.99]::DOUBLE[]) AS prob, count(*) AS n,
+       unnest(quantile_cont(amount, [0.5, 0.9, 0.95, 0.99])) AS value
+FROM o GROUP BY device
+"""

@@ -21,7 +21,7 @@ from prodlytics.operators.ranks import exact_percentiles
 from prodlytics.operators.shares import with_share
 from prodlytics.plans.app import FUNNEL_STEPS, user_flags
 from prodlytics.session import run_dir
-from prodlytics.sources.app_events import good_events
+from prodlytics.sources.app_events import CLEAN_EVENTS_SQL, good_events
 from prodlytics.sources.sinks import write_table
 from prodlytics.sources.tables import load
 
@@ -465,3 +465,114 @@ def events_per_user_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     return (test.withColumn("__k", F.lit(1)).join(one.withColumn("__k", F.lit(1)), "__k")
             .select("n_a", "mean_a", "median_a", "n_b", "mean_b", "median_b", "u_stat", "p_value",
                     "reject"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ARMS = """a AS (SELECT user_id, test_name, min(arm) AS arm, count(DISTINCT arm) AS arms
+      FROM test_members GROUP BY 1, 2)"""
+_GOOD = "g AS (" + CLEAN_EVENTS_SQL + ")"
+_CHECKOUT = ", ".join([_GOOD, _ARMS, """
+m AS (SELECT user_id, arm FROM a WHERE test_name = 'checkout_v2' AND arms = 1),
+ev AS (SELECT g.*, m.arm FROM g JOIN m USING (user_id)),
+o AS (SELECT * FROM ev WHERE event_name = 'purchase' AND amount IS NOT NULL),
+pb AS (SELECT user_id, count(*) AS v FROM o GROUP BY 1)"""])
+
+ARM_ASSIGNMENTS_SQL = "WITH " + _ARMS + " SELECT user_id, test_name, arm, arms FROM a"
+
+ARM_BALANCE_SQL = "WITH " + _ARMS + """,
+c AS (SELECT test_name, CASE WHEN arms > 1 THEN '*multi*' ELSE arm END AS arm, count(*) AS users
+      FROM a GROUP BY 1, 2)
+SELECT test_name, arm, users, users / sum(users) OVER (PARTITION BY test_name) AS share FROM c
+"""
+
+GROUP_PAIR_OVERLAP_SQL = """
+WITH gr AS (SELECT DISTINCT test_name, arm FROM test_members),
+p AS (SELECT x.test_name AS test_a, x.arm AS arm_a, y.test_name AS test_b, y.arm AS arm_b
+      FROM gr x JOIN gr y ON x.test_name < y.test_name OR (x.test_name = y.test_name AND x.arm < y.arm)),
+mm AS (SELECT DISTINCT user_id, test_name, arm FROM test_members)
+SELECT test_a, arm_a, test_b, arm_b,
+       (SELECT count(*) FROM mm x JOIN mm y ON x.user_id = y.user_id
+        WHERE x.test_name = p.test_a AND x.arm = p.arm_a AND y.test_name = p.test_b AND y.arm = p.arm_b) AS users
+FROM p
+"""
+
+SINGLE_TEST_MEMBERS_SQL = """
+SELECT DISTINCT user_id, arm FROM test_members
+WHERE test_name = 'checkout_v2'
+  AND user_id NOT IN (SELECT user_id FROM test_members WHERE test_name <> 'checkout_v2')
+"""
+
+AUDIENCE_SHARE_SQL = """
+WITH nu AS (SELECT * FROM new_users WHERE first_date <= DATE '2025-11-09'),
+p AS (SELECT user_id FROM nu
+      WHERE user_id IN (SELECT user_id FROM test_members WHERE test_name = 'checkout_v2')
+        AND user_id IN (SELECT user_id FROM app_events))
+SELECT nu.region, count(*) AS new_users, count(p.user_id) AS participants,
+       100.0 * count(p.user_id) / count(*) AS pct
+FROM nu LEFT JOIN p ON nu.user_id = p.user_id GROUP BY nu.region
+"""
+
+ENROLLED_EVENTS_SQL = "WITH " + _GOOD + """,
+m AS (SELECT DISTINCT user_id, arm FROM test_members WHERE test_name = 'checkout_v2'),
+e AS (SELECT m.user_id, m.arm, n.first_date FROM m JOIN new_users n ON m.user_id = n.user_id
+      WHERE n.first_date <= DATE '2025-11-09')
+SELECT DISTINCT e.user_id, e.arm, e.first_date, g.event_time, g.event_name FROM e JOIN g ON e.user_id = g.user_id
+"""
+
+ARM_FUNNEL_SQL = "WITH " + _GOOD + ", " + _ARMS + """,
+mm AS (SELECT user_id, test_name, arm FROM a WHERE arms = 1
+       UNION ALL
+       SELECT user_id, test_name, 'A1A2' FROM a WHERE arms = 1 AND test_name = 'onboarding_aab' AND arm IN ('A1', 'A2')),
+f AS (SELECT user_id, bool_or(event_name = 'main_screen') AS s1, bool_or(event_name = 'product_page') AS s2,
+             bool_or(event_name = 'product_cart') AS s3, bool_or(event_name = 'purchase') AS s4
+      FROM g GROUP BY user_id),
+agg AS (SELECT mm.test_name, mm.arm, count(*) AS arm_users, count_if(s1) AS u1, count_if(s2) AS u2,
+               count_if(s3) AS u3, count_if(s4) AS u4
+        FROM mm JOIN f ON mm.user_id = f.user_id GROUP BY 1, 2)
+SELECT test_name, arm, 'main_screen' AS step, u1 AS users, arm_users, 100.0 * u1 / nullif(arm_users, 0) AS pct FROM agg
+UNION ALL SELECT test_name, arm, 'product_page', u2, arm_users, 100.0 * u2 / nullif(arm_users, 0) FROM agg
+UNION ALL SELECT test_name, arm, 'product_cart', u3, arm_users, 100.0 * u3 / nullif(arm_users, 0) FROM agg
+UNION ALL SELECT test_name, arm, 'purchase', u4, arm_users, 100.0 * u4 / nullif(arm_users, 0) FROM agg
+"""
+
+DAILY_ARM_EVENT_MIX_SQL = "WITH " + _GOOD + ", " + _ARMS + """,
+m AS (SELECT user_id, arm FROM a WHERE test_name = 'checkout_v2' AND arms = 1)
+SELECT g.event_date AS day, g.event_name, m.arm, count(*) AS events, count(DISTINCT g.user_id) AS users
+FROM g JOIN m ON g.user_id = m.user_id GROUP BY 1, 2, 3
+"""
+
+CUMULATIVE_ARM_METRICS_SQL = "WITH " + _CHECKOUT + """,
+vis AS (SELECT arm, event_date AS day, count(DISTINCT user_id) AS visitors FROM ev GROUP BY 1, 2),
+od AS (SELECT arm, event_date AS day, count(*) AS orders, sum(amount) AS revenue FROM o GROUP BY 1, 2),
+fb AS (SELECT arm, day, count(*) AS new_buyers
+       FROM (SELECT arm, user_id, min(event_date) AS day FROM o GROUP BY 1, 2) GROUP BY 1, 2),
+span AS (SELECT arm, min(day) AS d0, max(day) AS d1 FROM vis GROUP BY arm),
+cal AS (SELECT arm, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+d AS (SELECT cal.arm, cal.day, coalesce(visitors, 0) AS visitors, coalesce(orders, 0) AS orders,
+             coalesce(revenue, 0.0) AS revenue, coalesce(new_buyers, 0) AS new_buyers
+      FROM cal LEFT JOIN vis USING (arm, day) LEFT JOIN od USING (arm, day) LEFT JOIN fb USING (arm, day)),
+c AS (SELECT arm, day, sum(orders) OVER w AS cum_orders, sum(new_buyers) OVER w AS cum_buyers,
+             sum(revenue) OVER w AS cum_revenue, sum(visitors) OVER w AS cum_visitors
+      FROM d WINDOW w AS (PARTITION BY arm ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT arm, day, CAST(cum_orders AS BIGINT) AS cum_orders, CAST(cum_buyers AS BIGINT) AS cum_buyers, cum_revenue,
+       CAST(cum_visitors AS BIGINT) AS cum_visitors, cum_revenue / nullif(cum_orders, 0) AS avg_order,
+       cum_orders / nullif(cum_visitors, 0) AS conversion
+FROM c
+"""
+
+CHECKOUT_ORDER_PERCENTILES_SQL = "WITH " + _CHECKOUT + """
+SELECT 'orders_per_buyer' AS measure, unnest([0.9, 0.95, 0.99]::DOUBLE[]) AS prob,
+       unnest(quantile_cont(v, [0.9, 0.95, 0.99])) AS value FROM pb
+UNION ALL
+SELECT 'order_amount', unnest([0.9, 0.95, 0.99]::DOUBLE[]), unnest(quantile_cont(amount, [0.9, 0.95, 0.99])) FROM o
+"""
+
+ABNORMAL_BUYERS_SQL = "WITH " + _CHECKOUT + """,
+lim AS (SELECT (SELECT quantile_cont(v, 0.95) FROM pb) AS max_orders,
+               (SELECT quantile_cont(amount, 0.99) FROM o) AS max_amount),
+per AS (SELECT user_id, arm, count(*) AS orders, max(amount) AS max_order_amount FROM o GROUP BY 1, 2)
+SELECT user_id, arm, orders, max_order_amount, orders > max_orders AS too_many,
+       max_order_amount > max_amount AS too_large, max_orders, max_amount
+FROM per, lim WHERE orders > max_orders OR max_order_amount > max_amount
+"""

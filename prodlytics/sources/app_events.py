@@ -59,3 +59,24 @@ def ingest_app_events(spark: SparkSession, data_dir: str, output: str | None = N
     events = spark.read.parquet(f"{target}/events")
     return events.select("user_id", "event_time", "event_date", "event_name", "amount", "device",
                          "received_at")
+
+
+# Reference SQL (DuckDB) for the clean event table over the raw ``app_events`` view.
+CANONICAL_NAME_SQL = """CASE
+  WHEN lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) = 'show_contacts' THEN 'contacts_show'
+  WHEN lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) IN
+       ('search_1', 'search_2', 'search_3', 'search_4', 'search_5', 'search_6', 'search_7') THEN 'search'
+  ELSE lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) END"""
+
+KNOWN_NAMES_SQL = ("('login', 'main_screen', 'search', 'product_page', 'tips_show', 'tips_click', "
+                   "'photos_show', 'map', 'favorites_add', 'product_cart', 'contacts_show', "
+                   "'contacts_call', 'purchase', 'tutorial')")
+
+CLEAN_EVENTS_SQL = f"""
+SELECT user_id, event_time AT TIME ZONE 'UTC' AS event_time,
+       CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, canonical AS event_name, amount, device,
+       min(received_at) AT TIME ZONE 'UTC' AS received_at
+FROM (SELECT *, {CANONICAL_NAME_SQL.format(c='event_name')} AS canonical FROM app_events)
+WHERE canonical IN {KNOWN_NAMES_SQL}
+GROUP BY user_id, event_time, canonical, amount, device
+"""
