@@ -117,3 +117,43 @@ def books_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RATINGS = """r AS (SELECT l_partkey AS book_id, l_suppkey AS user_id, ((l_linenumber - 1) % 5 + 5) % 5 + 1 AS score
+      FROM lineitem WHERE l_returnflag IS DISTINCT FROM 'R')"""
+_REVIEWS = """v AS (SELECT l_partkey AS book_id, l_suppkey AS user_id FROM lineitem
+      WHERE l_returnflag IS NOT DISTINCT FROM 'R')"""
+
+RECENT_BOOKS_SQL = """
+WITH pub AS (SELECT l_partkey AS book_id, CAST(min(l_shipdate) AS DATE) AS d FROM lineitem GROUP BY 1)
+SELECT count(*) AS books FROM part JOIN pub ON part.p_partkey = pub.book_id WHERE pub.d > DATE '1995-01-01'
+"""
+
+BOOK_RATING_SUMMARY_SQL = "WITH " + _RATINGS + ", " + _REVIEWS + """,
+pr AS (SELECT book_id, count(*) AS ratings, avg(score) AS avg_rating FROM r GROUP BY 1),
+rv AS (SELECT book_id, count(*) AS reviews FROM v
+       WHERE (book_id, user_id) IN (SELECT (book_id, user_id) FROM r) GROUP BY 1)
+SELECT p_partkey AS book_id, coalesce(pr.ratings, 0) AS ratings, pr.avg_rating, coalesce(rv.reviews, 0) AS reviews
+FROM part LEFT JOIN pr ON part.p_partkey = pr.book_id LEFT JOIN rv ON part.p_partkey = rv.book_id
+"""
+
+TOP_PUBLISHERS_SQL = """
+WITH c AS (SELECT p_brand AS publisher, count(*) AS books FROM part WHERE p_size > 25 GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY books DESC, publisher) AS INTEGER) AS rank, publisher, books
+FROM c ORDER BY books DESC, publisher LIMIT 5
+"""
+
+TOP_AUTHOR_SQL = "WITH " + _RATINGS + """,
+b AS (SELECT book_id, count(*) AS n, avg(score) AS mean FROM r GROUP BY 1 HAVING count(*) >= 20),
+a AS (SELECT p_type AS author, count(*) AS books, avg(mean) AS score FROM b JOIN part ON part.p_partkey = b.book_id
+      GROUP BY 1)
+SELECT author, books, score FROM a ORDER BY score DESC, author LIMIT 1
+"""
+
+HEAVY_RATER_REVIEWS_SQL = "WITH " + _RATINGS + ", " + _REVIEWS + """,
+h AS (SELECT user_id FROM r GROUP BY 1 HAVING count(*) > 500),
+u AS (SELECT user_id, count(*) AS reviews FROM v WHERE user_id IN (SELECT user_id FROM h) GROUP BY 1)
+SELECT count(*) AS users, avg(reviews) AS mean_reviews FROM u
+"""

@@ -227,3 +227,83 @@ def feed_rollup_refresh(spark: SparkSession, data_dir: str, start: str | None =
 def read_rollups_empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "rollup string, item_topic string, source_topic string, "
                                      "age_segment string, dt timestamp, event string, value bigint")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MINUTE_SQL = ("epoch_ms((CASE WHEN ts_ms % 60000 > 30000 OR (ts_ms % 60000 = 30000 AND (ts_ms // 60000) % 2 = 1) "
+              "THEN ts_ms // 60000 + 1 ELSE ts_ms // 60000 END) * 60000)")
+
+ENGAGEMENT_CELLS_SQL = f"""
+SELECT item_topic, age_segment, {MINUTE_SQL} AS dt, event, count(DISTINCT user_id) AS unique_users
+FROM feed_log WHERE item_topic IS NOT NULL AND age_segment IS NOT NULL AND event IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+VISIT_CELLS_SQL = f"""
+SELECT item_topic, source_topic, age_segment, {MINUTE_SQL} AS dt, count(DISTINCT event_id) AS visits
+FROM feed_log WHERE item_topic IS NOT NULL AND source_topic IS NOT NULL AND age_segment IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+TOPIC_MINUTE_VISITS_SQL = "WITH v AS (" + VISIT_CELLS_SQL + """)
+SELECT item_topic, dt, sum(visits) AS visits FROM v GROUP BY 1, 2
+"""
+
+SOURCE_TOPIC_SHARE_SQL = "WITH v AS (" + VISIT_CELLS_SQL + """),
+s AS (SELECT source_topic, sum(visits) AS visits FROM v GROUP BY 1)
+SELECT source_topic, visits, visits / sum(visits) OVER () AS share FROM s
+"""
+
+EVENT_DEPTH_SQL = "WITH e AS (" + ENGAGEMENT_CELLS_SQL + """),
+a AS (SELECT event, avg(unique_users) AS avg_users FROM e GROUP BY 1)
+SELECT event, avg_users, 100.0 * avg_users / max(avg_users) OVER () AS pct FROM a
+"""
+
+FILTER_VALUES_SQL = f"""
+SELECT DISTINCT 'item_topic' AS dimension, item_topic AS value FROM feed_log WHERE item_topic IS NOT NULL
+UNION ALL SELECT DISTINCT 'source_topic', source_topic FROM feed_log WHERE source_topic IS NOT NULL
+UNION ALL SELECT DISTINCT 'age_segment', age_segment FROM feed_log WHERE age_segment IS NOT NULL
+UNION ALL SELECT DISTINCT 'event', event FROM feed_log WHERE event IS NOT NULL
+UNION ALL SELECT 'dt_min', strftime(min({MINUTE_SQL}), '%Y-%m-%d %H:%M:%S') FROM feed_log
+UNION ALL SELECT 'dt_max', strftime(max({MINUTE_SQL}), '%Y-%m-%d %H:%M:%S') FROM feed_log
+"""
+
+MONDAY_MORNING_TOP_TOPICS_SQL = """
+WITH s AS (SELECT * FROM feed_log
+           WHERE dayname(epoch_ms(ts_ms)) = 'Monday'
+             AND strftime(epoch_ms(ts_ms), '%H:%M:%S') > '07:00:00'
+             AND strftime(epoch_ms(ts_ms), '%H:%M:%S') < '11:00:00'
+             AND age_segment IS NOT NULL AND item_topic IS NOT NULL),
+c AS (SELECT age_segment, item_topic, count(DISTINCT event_id) AS events FROM s GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY age_segment ORDER BY events DESC, item_topic) AS rank FROM c)
+SELECT age_segment, CAST(rank AS INTEGER) AS rank, item_topic, events FROM r WHERE rank <= 10
+"""
+
+TOP_REACH_TOPICS_SQL = """
+WITH c AS (SELECT age_segment, item_topic, count(DISTINCT user_id) AS users, count(DISTINCT event_id) AS events
+           FROM feed_log WHERE item_topic IS NOT NULL AND age_segment IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY age_segment ORDER BY users DESC, events DESC, item_topic) AS rank
+      FROM c)
+SELECT age_segment, CAST(rank AS INTEGER) AS rank, item_topic, users, events FROM r WHERE rank <= 3
+"""
+
+TOP_SOURCE_SETS_SQL = """
+WITH c AS (SELECT age_segment, source_topic, count(DISTINCT event_id) AS events
+           FROM feed_log WHERE source_topic IS NOT NULL AND age_segment IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY age_segment ORDER BY events DESC, source_topic) AS rank FROM c),
+t AS (SELECT *, events / sum(events) OVER (PARTITION BY age_segment) AS share FROM r WHERE rank <= 5),
+segs AS (SELECT count(DISTINCT age_segment) AS n FROM c),
+ins AS (SELECT source_topic, count(*) = (SELECT n FROM segs) AS in_all FROM t GROUP BY 1)
+SELECT age_segment, CAST(rank AS INTEGER) AS rank, source_topic, events, share,
+       sum(share) OVER (PARTITION BY age_segment ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS cum_share, in_all
+FROM t JOIN ins USING (source_topic)
+"""
+
+BOTH_ROLLUPS_SQL = "WITH e AS (" + ENGAGEMENT_CELLS_SQL + "), v AS (" + VISIT_CELLS_SQL + """)
+SELECT 'engagement' AS rollup, item_topic, CAST(NULL AS VARCHAR) AS source_topic, age_segment, dt, event,
+       unique_users AS value FROM e
+UNION ALL
+SELECT 'visits', item_topic, source_topic, age_segment, dt, CAST(NULL AS VARCHAR), visits FROM v
+"""

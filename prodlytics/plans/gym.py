@@ -405,3 +405,46 @@ def hierarchical_segments(spark: SparkSession, data_dir: str, max_k: int = 8, se
                .withColumn("cl", F.when(F.col("half") == 1, F.lit(k)).otherwise(F.col("cl")))
                .drop("half").checkpoint())
     return spark.createDataFrame(results, "k int, wcss double, smallest bigint")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+GYM_FEATURES = ["gender", "near_location", "partner", "promo_friends", "phone", "contract_period",
+                "group_visits", "age", "avg_additional_charges_total", "month_to_end_contract", "lifetime",
+                "avg_class_frequency_total", "avg_class_frequency_current_month"]
+
+CHURN_CLASS_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT churn, '{f}' AS feature, count(*) AS members, avg({f}) AS mean FROM gym_members GROUP BY churn"
+    for f in GYM_FEATURES)
+
+CONTRACT_CHURN_RATE_SQL = """
+SELECT CAST(contract_period AS VARCHAR) AS segment, count(*) AS members, count_if(churn = 1) AS churned,
+       count_if(churn = 1) / count(*) AS rate
+FROM gym_members GROUP BY 1
+"""
+
+PARTNER_CHURN_GAP_SQL = """
+WITH r AS (SELECT count_if(partner = 0) AS n0, count_if(partner = 1) AS n1,
+                  count_if(partner = 0 AND churn = 1) / nullif(count_if(partner = 0), 0) AS p0,
+                  count_if(partner = 1 AND churn = 1) / nullif(count_if(partner = 1), 0) AS p1
+           FROM gym_members WHERE partner IS NOT NULL)
+SELECT 'partner' AS flag, n0, n1, p0, p1, 1 - p0 / nullif(p1, 0) AS gap FROM r
+"""
+
+_CORR_COLS = GYM_FEATURES + ["churn"]
+FEATURE_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+    f"AND var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 "
+    f"THEN corr({b}, {a}) END AS r FROM gym_members"
+    for a in _CORR_COLS for b in _CORR_COLS)
+
+AGE_BAND_IMPUTATION_SQL = """
+WITH m AS (SELECT *, CASE WHEN age BETWEEN 18 AND 29 THEN '18-29' WHEN age BETWEEN 30 AND 49 THEN '30-49'
+                          WHEN age >= 50 THEN '50+' END AS age_band FROM gym_members),
+med AS (SELECT age_band, quantile_cont(avg_additional_charges_total, 0.5) AS median FROM m
+        WHERE age_band IS NOT NULL GROUP BY 1)
+SELECT member_id, m.age_band, coalesce(avg_additional_charges_total, median) AS value,
+       avg_additional_charges_total IS NULL AND median IS NOT NULL AS imputed
+FROM m LEFT JOIN med ON m.age_band = med.age_band
+"""

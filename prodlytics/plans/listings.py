@@ -212,3 +212,151 @@ def listing_missing_report(spark: SparkSession, data_dir: str, table: str = "lis
 
 def listing_describe_numeric(spark: SparkSession, data_dir: str, table: str = "listings") -> DataFrame:
     return describe_numeric(load(spark, data_dir, table))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PHRASES = ["городской поселок", "поселок городского типа", "коттеджный поселок",
+            "поселок при железнодорожной станции", "поселок станции", "поселок", "село", "деревня",
+            "садоводческое некоммерческое товарищество", "садовое товарищество"]
+_FOLDED = "replace(locality_name, 'ё', 'е')"
+CLEAN_NAME_SQL = "CASE " + " ".join(
+    f"WHEN contains({_FOLDED}, '{p}') THEN replace({_FOLDED}, '{p} ', '')" for p in _PHRASES) + f" ELSE {_FOLDED} END"
+
+CLEAN_LISTINGS_SQL = f"""
+SELECT listing_id, {CLEAN_NAME_SQL} AS clean_name,
+       CAST(substr(first_day_exposition, 1, 10) AS DATE) AS date_post,
+       dayname(CAST(substr(first_day_exposition, 1, 10) AS DATE)) AS weekday,
+       monthname(CAST(substr(first_day_exposition, 1, 10) AS DATE)) AS month,
+       CAST(year(CAST(substr(first_day_exposition, 1, 10) AS DATE)) AS INTEGER) AS year,
+       CASE WHEN rooms = 0 AND studio THEN 1 ELSE rooms END AS rooms, coalesce(balcony, 0) AS balcony,
+       coalesce(is_apartment, false) AS is_apartment,
+       CAST(round_even(last_price / nullif(total_area, 0), 0) AS BIGINT) AS price_meter,
+       CASE WHEN floor = 1 THEN 'first' WHEN floor = floors_total THEN 'last' ELSE 'other' END AS floor_class,
+       round_even(living_area * 100.0 / nullif(total_area, 0), 3) AS living_percent,
+       round_even(kitchen_area * 100.0 / nullif(total_area, 0), 3) AS kitchen_percent,
+       last_price, total_area, ceiling_height
+FROM listings
+"""
+
+PLACE_NAME_COUNTS_SQL = f"""
+SELECT {CLEAN_NAME_SQL} AS clean_name, count(*) AS listings, count(DISTINCT locality_name) AS spellings
+FROM listings GROUP BY 1
+"""
+
+LOCALITY_YEARS_SQL = "WITH c AS (" + CLEAN_LISTINGS_SQL + """),
+p AS (SELECT clean_name, year, count(*) AS listings, avg(last_price) AS mean_price FROM c
+      WHERE clean_name IS NOT NULL GROUP BY 1, 2)
+SELECT clean_name, year, listings, mean_price, min(year) OVER (PARTITION BY clean_name) AS first_year,
+       max(year) OVER (PARTITION BY clean_name) AS last_year FROM p
+"""
+
+TOP_LOCALITIES_SQL = "WITH c AS (" + CLEAN_LISTINGS_SQL + """),
+p AS (SELECT clean_name, count(*) AS listings, avg(last_price / nullif(total_area, 0)) AS mean_price_meter
+      FROM c WHERE clean_name IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY listings DESC, mean_price_meter DESC, clean_name) AS INTEGER) AS rank,
+       clean_name, listings, mean_price_meter
+FROM p ORDER BY listings DESC, mean_price_meter DESC, clean_name LIMIT 10
+"""
+
+DATE_PART_PRICES_SQL = "WITH c AS (" + CLEAN_LISTINGS_SQL + """),
+l AS (SELECT 'weekday' AS part, weekday AS value, CAST(price_meter AS DOUBLE) AS pm FROM c
+      UNION ALL SELECT 'month', month, price_meter FROM c
+      UNION ALL SELECT 'year', CAST(year AS VARCHAR), price_meter FROM c)
+SELECT part, value, count(*) AS listings, avg(pm) AS mean_price_meter, quantile_cont(pm, 0.5) AS median_price_meter
+FROM l GROUP BY 1, 2
+"""
+
+FLOOR_CLASS_PRICES_SQL = """
+SELECT CASE WHEN floor = 1 THEN 'first' WHEN floor = floors_total THEN 'last' ELSE 'other' END AS floor_class,
+       count(*) AS listings, avg(last_price) AS mean_price, quantile_cont(last_price, 0.5) AS median_price
+FROM listings GROUP BY 1
+"""
+
+AREA_BINS_SQL = """
+WITH l AS (SELECT total_area AS v, last_price AS y FROM listings WHERE total_area IS NOT NULL),
+r AS (SELECT min(v) AS lo, max(v) AS hi FROM l),
+b AS (SELECT l.*, 1 + (SELECT count(*) FROM range(1, 10) t(i) WHERE r.lo + t.i * (r.hi - r.lo) / 10 < l.v) AS bin
+      FROM l, r),
+c AS (SELECT bin, count(*) AS count, avg(y) AS mean_value FROM b GROUP BY bin),
+g AS (SELECT CAST(i AS INTEGER) AS bin, lo, hi FROM range(1, 11) t(i), r)
+SELECT g.bin, g.lo + (g.bin - 1) * (g.hi - g.lo) / 10 AS lo,
+       CASE WHEN g.bin = 10 THEN g.hi ELSE g.lo + g.bin * (g.hi - g.lo) / 10 END AS hi,
+       coalesce(c.count, 0) AS count, c.mean_value
+FROM g LEFT JOIN c ON g.bin = c.bin
+"""
+
+CENTRE_DISTANCE_BINS_SQL = """
+SELECT CAST(round_even(city_centers_nearest / 1000.0, 0) AS BIGINT) AS km, count(*) AS listings,
+       avg(last_price) AS mean_price, avg(last_price / nullif(total_area, 0)) AS mean_price_meter
+FROM listings WHERE city_centers_nearest IS NOT NULL GROUP BY 1
+"""
+
+ROOM_PRICE_BOXES_SQL = """
+WITH l AS (SELECT rooms AS grp, last_price AS v FROM listings WHERE last_price IS NOT NULL),
+q AS (SELECT grp, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM l GROUP BY grp),
+w AS (SELECT q.grp, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM l JOIN q ON l.grp IS NOT DISTINCT FROM q.grp GROUP BY q.grp)
+SELECT CAST(q.grp AS INTEGER) AS "group", q.n, q.q1, q.median, q.q3, w.whisker_low, w.whisker_high,
+       (SELECT count(*) FROM l WHERE l.grp IS NOT DISTINCT FROM q.grp
+          AND (l.v < w.whisker_low OR l.v > w.whisker_high)) AS outliers
+FROM q JOIN w ON q.grp IS NOT DISTINCT FROM w.grp
+"""
+
+AREA_PERCENT_RANK_SQL = """
+SELECT listing_id, total_area AS value,
+       CASE WHEN total_area IS NOT NULL THEN
+         (rank() OVER (PARTITION BY total_area IS NULL ORDER BY total_area)
+          + (count(*) OVER (PARTITION BY total_area) - 1) / 2.0)
+         / count(total_area) OVER () END AS pct_rank
+FROM listings
+"""
+
+PRICE_RANK_TRIM_SQL = """
+WITH r AS (SELECT listing_id, last_price AS value,
+                  CASE WHEN last_price IS NOT NULL THEN
+                    (rank() OVER (PARTITION BY last_price IS NULL ORDER BY last_price)
+                     + (count(*) OVER (PARTITION BY last_price) - 1) / 2.0)
+                    / count(last_price) OVER () END AS pct_rank
+           FROM listings)
+SELECT * FROM r WHERE pct_rank > 0.01 AND pct_rank < 0.99
+"""
+
+KITCHEN_IMPUTATION_SQL = """
+WITH med AS (SELECT rooms, quantile_cont(kitchen_area, 0.5) AS m FROM listings GROUP BY rooms)
+SELECT listing_id, l.rooms, coalesce(kitchen_area, m) AS kitchen_area, kitchen_area IS NULL AND m IS NOT NULL AS imputed
+FROM listings l LEFT JOIN med ON l.rooms IS NOT DISTINCT FROM med.rooms
+"""
+
+_MEAN_COLS = ["total_area", "ceiling_height", "last_price"]
+ROOM_MEANS_CORRELATION_SQL = "WITH g AS (SELECT rooms, avg(total_area) AS total_area, " \
+    "avg(ceiling_height) AS ceiling_height, avg(last_price) AS last_price FROM listings GROUP BY rooms)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS groups, "
+        f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+        f"AND var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 "
+        f"THEN corr({b}, {a}) END AS r FROM g"
+        for a in _MEAN_COLS for b in _MEAN_COLS)
+
+_LISTING_COLUMNS = ["listing_id", "total_images", "last_price", "total_area", "first_day_exposition", "rooms",
+                    "ceiling_height", "floors_total", "living_area", "floor", "is_apartment", "studio",
+                    "open_plan", "kitchen_area", "balcony", "locality_name", "airports_nearest",
+                    "city_centers_nearest", "days_exposition"]
+_FLOATS = {"last_price", "total_area", "ceiling_height", "living_area", "kitchen_area", "airports_nearest",
+           "city_centers_nearest"}
+LISTING_MISSING_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in _FLOATS else "") + ") AS missing, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL" + (f" OR isnan({c})" if c in _FLOATS else "")
+    + ") / count(*) AS pct FROM listings"
+    for c in _LISTING_COLUMNS)
+
+_NUMERIC = ["total_images", "last_price", "total_area", "rooms", "ceiling_height", "floors_total", "living_area",
+            "floor", "kitchen_area", "balcony", "airports_nearest", "city_centers_nearest", "days_exposition"]
+LISTING_NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+    f"quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM listings"
+    for c in _NUMERIC)

@@ -157,3 +157,58 @@ def subscriber_churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     return (s.groupBy("plan", band.alias("age_band"))
             .agg(F.count(F.lit(1)).alias("subscribers"), F.count("churn_date").alias("churned"))
             .withColumn("rate", safe_div("churned", "subscribers")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SUBSCRIBER_MONTHLY_USAGE_SQL = """
+SELECT user_id, CAST(date_trunc('month', used_on) AS DATE) AS month,
+       count_if(service = 'call' AND coalesce(amount, 0) > 0) AS calls,
+       CAST(coalesce(sum(CASE WHEN service = 'call' THEN ceil(coalesce(amount, 0)) END), 0) AS BIGINT) AS minutes,
+       count_if(service = 'sms') AS messages,
+       CAST(coalesce(sum(CASE WHEN service = 'data' THEN ceil(coalesce(amount, 0)) END), 0) AS BIGINT) AS mb_used
+FROM (SELECT * FROM usage_log QUALIFY row_number() OVER (PARTITION BY record_id) = 1)
+GROUP BY 1, 2
+"""
+
+_CENTS = ("(monthly_fee * 100 + greatest(0, minutes - minutes_included) * per_minute * 100"
+          " + greatest(0, messages - messages_included) * per_message * 100"
+          " + round_even(greatest(0, mb_used - mb_included) * per_gb * 100 / 1024.0, 0))")
+
+MONTHLY_BILLS_SQL = "WITH mu AS (" + SUBSCRIBER_MONTHLY_USAGE_SQL + f"""),
+j AS (SELECT mu.*, p.* FROM mu JOIN subscribers s ON mu.user_id = s.user_id JOIN plans p ON p.plan = s.plan)
+SELECT user_id, month, plan, calls, minutes, messages, mb_used,
+       CAST({_CENTS} / 100 AS DECIMAL(12, 2)) AS bill
+FROM j
+"""
+
+PLAN_OVERAGE_SQL = "WITH mu AS (" + SUBSCRIBER_MONTHLY_USAGE_SQL + f"""),
+j AS (SELECT mu.*, p.*, {_CENTS} AS own FROM mu JOIN subscribers s ON mu.user_id = s.user_id
+      JOIN plans p ON p.plan = s.plan),
+k AS (SELECT j.*, ({_CENTS.replace('monthly_fee', 'o.monthly_fee').replace('minutes_included', 'o.minutes_included')
+                    .replace('messages_included', 'o.messages_included').replace('mb_included', 'o.mb_included')
+                    .replace('per_minute', 'o.per_minute').replace('per_message', 'o.per_message')
+                    .replace('per_gb', 'o.per_gb')}) AS alt
+      FROM j JOIN plans o ON o.plan <> j.plan)
+SELECT plan, month, count(*) AS users, count_if(minutes > minutes_included) AS over_minutes,
+       count_if(messages > messages_included) AS over_messages, count_if(mb_used > mb_included) AS over_mb,
+       avg(CASE WHEN minutes > minutes_included THEN minutes - minutes_included END) AS mean_excess_minutes,
+       avg(CASE WHEN messages > messages_included THEN messages - messages_included END) AS mean_excess_messages,
+       avg(CASE WHEN mb_used > mb_included THEN mb_used - mb_included END) AS mean_excess_mb,
+       count_if(alt < own) AS better_off_other
+FROM k GROUP BY 1, 2
+"""
+
+PLAN_USAGE_MOMENTS_SQL = "WITH b AS (" + MONTHLY_BILLS_SQL + """),
+l AS (SELECT plan, 'minutes' AS measure, CAST(minutes AS DOUBLE) AS v FROM b
+      UNION ALL SELECT plan, 'messages', CAST(messages AS DOUBLE) FROM b
+      UNION ALL SELECT plan, 'mb_used', CAST(mb_used AS DOUBLE) FROM b)
+SELECT plan, measure, count(v) AS n, avg(v) AS mean, var_samp(v) AS variance, stddev_samp(v) AS std
+FROM l GROUP BY 1, 2
+"""
+
+PLAN_AGE_CHURN_SQL = """
+SELECT plan, CASE WHEN age < 30 THEN '<30' WHEN age < 50 THEN '30-49' WHEN age >= 50 THEN '50+' END AS age_band,
+       count(*) AS subscribers, count(churn_date) AS churned, count(churn_date) / count(*) AS rate
+FROM subscribers GROUP BY 1, 2
+"""

@@ -219,3 +219,13 @@ def feed_rollup_stream(spark: SparkSession, data_dir: str, store: str | None = N
     marks = stream_rollups(spark, data_dir, store, checkpoint, lateness_minutes, pattern="feed_log.parquet")
     close_open_minutes(spark, data_dir, store, marks, pattern="feed_log.parquet")
     return read_stream_rollups(spark, store)
+
+
+# Reference SQL (DuckDB): the event table the ingest stream converges to.
+EARLIEST_ARRIVAL_PER_EVENT_SQL = """
+SELECT event_id, epoch_ms(first(ts_ms ORDER BY received_ms)) AS ts, first(user_id ORDER BY received_ms) AS user_id,
+       first(event ORDER BY received_ms) AS event, first(item_topic ORDER BY received_ms) AS item_topic,
+       first(source_topic ORDER BY received_ms) AS source_topic,
+       first(age_segment ORDER BY received_ms) AS age_segment, min(received_ms) AS received_ms
+FROM feed_log GROUP BY event_id
+"""
