@@ -134,7 +134,7 @@ SELECT count(*) AS books FROM part JOIN pub ON part.p_partkey = pub.book_id WHER
 BOOK_RATING_SUMMARY_SQL = "WITH " + _RATINGS + ", " + _REVIEWS + """,
 pr AS (SELECT book_id, count(*) AS ratings, avg(score) AS avg_rating FROM r GROUP BY 1),
 rv AS (SELECT book_id, count(*) AS reviews FROM v
-       WHERE (book_id, user_id) IN (SELECT (book_id, user_id) FROM r) GROUP BY 1)
+       WHERE EXISTS (SELECT 1 FROM r WHERE r.book_id = v.book_id AND r.user_id = v.user_id) GROUP BY 1)
 SELECT p_partkey AS book_id, coalesce(pr.ratings, 0) AS ratings, pr.avg_rating, coalesce(rv.reviews, 0) AS reviews
 FROM part LEFT JOIN pr ON part.p_partkey = pr.book_id LEFT JOIN rv ON part.p_partkey = rv.book_id
 """

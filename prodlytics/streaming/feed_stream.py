@@ -223,9 +223,9 @@ def feed_rollup_stream(spark: SparkSession, data_dir: str, store: str | None = N
 
 # Reference SQL (DuckDB): the event table the ingest stream converges to.
 EARLIEST_ARRIVAL_PER_EVENT_SQL = """
-SELECT event_id, epoch_ms(first(ts_ms ORDER BY received_ms)) AS ts, first(user_id ORDER BY received_ms) AS user_id,
-       first(event ORDER BY received_ms) AS event, first(item_topic ORDER BY received_ms) AS item_topic,
-       first(source_topic ORDER BY received_ms) AS source_topic,
-       first(age_segment ORDER BY received_ms) AS age_segment, min(received_ms) AS received_ms
-FROM feed_log GROUP BY event_id
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_ms, ts_ms, user_id NULLS FIRST,
+                                        event NULLS FIRST, item_topic NULLS FIRST, source_topic NULLS FIRST,
+                                        age_segment NULLS FIRST) AS rn FROM feed_log)
+SELECT event_id, epoch_ms(ts_ms) AS ts, user_id, event, item_topic, source_topic, age_segment, received_ms
+FROM o WHERE rn = 1
 """
