@@ -275,17 +275,26 @@ def checkout_test_audit_job(spark: SparkSession, data_dir: str, output: str | No
 
 # ---------------------------------------------------------------- shop A/B test
 
-def checkout_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(events, orders)`` of checkout members in one arm; orders have a non-NULL amount."""
+def checkout_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events of checkout members listed in one arm, with their arm."""
     members = clean_members(spark, data_dir, CHECKOUT).select("user_id", "arm")
-    ev = good_events(spark, data_dir).join(members, "user_id")
+    return good_events(spark, data_dir).join(members, "user_id")
+
+
+def checkout_orders(spark: SparkSession, data_dir: str, events: DataFrame | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
+    """``(events, orders)`` of checkout members in one arm; orders have a non-NULL amount.
+
+    ``events`` may pass an already materialised :func:`checkout_events` table.
+    """
+    ev = checkout_events(spark, data_dir) if events is None else events
     orders = ev.where((F.col("event_name") == "purchase") & F.col("amount").isNotNull())
     return ev, orders
 
 
-def _daily_arm_table(spark, data_dir) -> DataFrame:
+def _daily_arm_table(spark, data_dir, events=None) -> DataFrame:
     """Per arm and day: orders, revenue, new buyers and visitors (days with events only)."""
-    ev, orders = checkout_orders(spark, data_dir)
+    ev, orders = checkout_orders(spark, data_dir, events)
     visitors = ev.groupBy("arm", F.col("event_date").alias("day")).agg(
         F.count_distinct("user_id").alias("visitors"))
     daily_orders = orders.groupBy("arm", F.col("event_date").alias("day")).agg(
@@ -306,9 +315,9 @@ def _fill_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cal.join(daily, [*keys, "day"], "left")
 
 
-def cumulative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_metrics(spark: SparkSession, data_dir: str, events: DataFrame | None = None) -> DataFrame:
     """Cumulative orders, buyers, revenue, visitors, order value and conversion per arm and day."""
-    daily = _fill_days(_daily_arm_table(spark, data_dir), ["arm"])
+    daily = _fill_days(_daily_arm_table(spark, data_dir, events), ["arm"])
     w = Window.partitionBy("arm").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
 
     def cum(c):
@@ -393,9 +402,9 @@ def order_percentiles(spark: SparkSession, data_dir: str,
     return a.unionByName(b)
 
 
-def abnormal_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_users(spark: SparkSession, data_dir: str, events: DataFrame | None = None) -> DataFrame:
     """Checkout buyers above the order-count or order-amount limits, with the limits."""
-    _, orders = checkout_orders(spark, data_dir)
+    _, orders = checkout_orders(spark, data_dir, events)
     limits = F.broadcast(_order_limits(orders))
     per_buyer = orders.groupBy("user_id", "arm").agg(F.count(F.lit(1)).alias("orders"),
                                                      F.max("amount").alias("max_order_amount"))
@@ -407,14 +416,15 @@ def abnormal_users(spark: SparkSession, data_dir: str) -> DataFrame:
                     "max_orders", "max_amount"))
 
 
-def shop_ab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_ab_tests(spark: SparkSession, data_dir: str, events: DataFrame | None = None,
+                  abnormal: DataFrame | None = None) -> DataFrame:
     """Mann-Whitney tests and lifts of conversion and order value, raw and without abnormal users.
 
     Conversion samples are each buyer's order count plus one weighted zero per arm for
     the visitors who did not buy; the zero count stays that of the raw data.
     """
-    ev, orders = checkout_orders(spark, data_dir)
-    abnormal = abnormal_users(spark, data_dir).select("user_id")
+    ev, orders = checkout_orders(spark, data_dir, events)
+    abnormal = (abnormal_users(spark, data_dir, ev) if abnormal is None else abnormal).select("user_id")
     visitors = ev.groupBy("arm", "event_date").agg(F.count_distinct("user_id").alias("v")) \
         .groupBy("arm").agg(F.sum("v").alias("visitors"))
     raw_buyers = orders.groupBy("arm").agg(F.count_distinct("user_id").alias("buyers"))
@@ -446,9 +456,13 @@ def shop_ab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_ab_test_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write cumulative metrics, abnormal users and the test table; return the tests."""
     target = output or run_dir(spark, "shop_ab_test")
-    write_table(cumulative_metrics(spark, data_dir), f"{target}/cumulative_metrics")
-    write_table(abnormal_users(spark, data_dir), f"{target}/abnormal_users")
-    write_table(shop_ab_tests(spark, data_dir), f"{target}/tests")
+    # The members' clean events feed every step; writing them once cuts the lineage.
+    write_table(checkout_events(spark, data_dir), f"{target}/checkout_events")
+    ev = spark.read.parquet(f"{target}/checkout_events")
+    write_table(cumulative_metrics(spark, data_dir, ev), f"{target}/cumulative_metrics")
+    write_table(abnormal_users(spark, data_dir, ev), f"{target}/abnormal_users")
+    abnormal = spark.read.parquet(f"{target}/abnormal_users")
+    write_table(shop_ab_tests(spark, data_dir, ev, abnormal), f"{target}/tests")
     return spark.read.parquet(f"{target}/tests")
 
 

@@ -154,12 +154,18 @@ def topic_share_top_sets(spark: SparkSession, data_dir: str, k: int = 5) -> Data
             .select("age_segment", "rank", "source_topic", "events", "share", "cum_share", "in_all"))
 
 
-def approx_daily_topic_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct events and HyperLogLog++ distinct users per day and item topic."""
+def approx_daily_topic_users(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Exact distinct events and HyperLogLog++ distinct users per day and item topic.
+
+    Rows are first reduced to one per event (which also absorbs copies), so the second
+    aggregation counts events exactly and sketches users without a distinct rewrite.
+    A relative standard deviation of 2% keeps 95% of estimates within about 4%.
+    """
     log = _feed(spark, data_dir).where(F.col("item_topic").isNotNull())
-    agg = log.groupBy(utc_date_ms("ts_ms").alias("day"), "item_topic").agg(
-        F.count_distinct("event_id").alias("events"),
-        F.approx_count_distinct("user_id", rsd).alias("users"))
+    per_event = log.groupBy(utc_date_ms("ts_ms").alias("day"), "item_topic", "event_id").agg(
+        F.min("user_id").alias("user_id"))
+    agg = per_event.groupBy("day", "item_topic").agg(
+        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("users"))
     return agg.select("day", "item_topic", "events", F.least("users", "events").alias("users"))
 
 

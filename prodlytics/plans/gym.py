@@ -77,29 +77,53 @@ def compare_rates(spark: SparkSession, data_dir: str, flag: str = "partner") ->
 def correlation_table(df: DataFrame, columns: Sequence[str], n_name: str = "n") -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    One aggregation pass computes co-moments for each unordered pair; ``regr_*`` skip
-    rows where either value is NULL, which is exactly pairwise completeness.
+    Each partition computes, with NumPy, the pairwise-complete co-moment matrices of its
+    rows (counts, sums, sums of squares and cross products, for both columns present);
+    Spark sums these partials per column pair, so the work is one scan, one small
+    shuffle and a plan whose size does not grow with the square of the column count.
+    Values are shifted by the column means first for numerical accuracy.
     """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_count(y, x).alias(f"n__{i}__{cols.index(b)}"),
-                     F.regr_sxy(y, x).alias(f"sxy__{i}__{cols.index(b)}"),
-                     F.regr_sxx(y, x).alias(f"sxx__{i}__{cols.index(b)}"),
-                     F.regr_syy(y, x).alias(f"syy__{i}__{cols.index(b)}")]
-    one = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            n = F.col(f"n__{lo}__{hi}")
-            den = F.sqrt(F.col(f"sxx__{lo}__{hi}") * F.col(f"syy__{lo}__{hi}"))
-            r = F.when((n >= 2) & (den > 0), F.col(f"sxy__{lo}__{hi}") / den)
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 F.coalesce(n, F.lit(0)).cast("long").alias(n_name), r.alias("r")))
-    return one.select(F.explode(F.array(*rows)).alias("t")).select("t.*")
+    p = len(cols)
+    means_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([means_row[f"m{i}"] if means_row[f"m{i}"] is not None else 0.0 for i in range(p)])
+    data = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+
+    def partial_moments(batches):
+        n = np.zeros((p, p))
+        sa = np.zeros((p, p))
+        saa = np.zeros((p, p))
+        sab = np.zeros((p, p))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float) - shift
+            mask = ~np.isnan(x)
+            z = np.where(mask, x, 0.0)
+            m = mask.astype(float)
+            n += m.T @ m
+            sa += z.T @ m
+            saa += (z * z).T @ m
+            sab += z.T @ z
+        i, j = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
+        yield pd.DataFrame({"i": i.ravel().astype(np.int32), "j": j.ravel().astype(np.int32),
+                            "n": n.ravel(), "sa": sa.ravel(), "sb": sa.T.ravel(),
+                            "saa": saa.ravel(), "sbb": saa.T.ravel(), "sab": sab.ravel()})
+
+    schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
+    sums = data.mapInPandas(partial_moments, schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    tiny = 1e-12
+    ok = (n >= 2) & (va > tiny * F.greatest(F.col("saa"), F.lit(1.0))) & \
+        (vb > tiny * F.greatest(F.col("sbb"), F.lit(1.0)))
+    names = F.array(*[F.lit(c) for c in cols])
+    return sums.select(F.element_at(names, F.col("i") + 1).alias("col_a"),
+                       F.element_at(names, F.col("j") + 1).alias("col_b"),
+                       n.cast("long").alias(n_name),
+                       F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+                       .alias("r"))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str, table: str = "gym_members",
