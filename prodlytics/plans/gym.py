@@ -319,7 +319,8 @@ def forest_churn(spark: SparkSession, data_dir: str, test_fraction: float = 0.2,
     data, _, _ = _model_frame(spark, data_dir, test_fraction, seed)
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=30,
                                 minInstancesPerNode=1, featureSubsetStrategy="sqrt", bootstrap=True,
-                                maxBins=64, seed=seed)
+                                maxBins=64, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024,
+                                checkpointInterval=10)
     return _predictions(rf.fit(data.where(F.col("part") == "train")), data.where(F.col("part") == "test"))
 
 
