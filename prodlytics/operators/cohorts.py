@@ -18,10 +18,17 @@ def user_periods(df: DataFrame, user: str, period: Column, extra_aggs: list[Colu
     """Distinct ``(user, period)`` with optional per-pair aggregates and the user's first period.
 
     Columns: ``user, period, cohort`` plus the aliases of ``extra_aggs``.
+
+    Without extra aggregates, each user's distinct periods are collected in one
+    aggregation keyed by user (deduplicated map-side, bounded by the calendar span), so
+    the cohort is the smallest element and a single shuffle by user suffices. With them,
+    the pairs are aggregated first and the cohort is a window over the user's few pairs.
     """
-    pairs = (df.where(F.col(user).isNotNull())
-             .groupBy(F.col(user).alias(user), period.alias("period"))
-             .agg(*(extra_aggs or [F.count(F.lit(1)).alias("_rows")])))
+    active = df.where(F.col(user).isNotNull())
+    if not extra_aggs:
+        sets = active.groupBy(F.col(user).alias(user)).agg(F.collect_set(period).alias("_ps"))
+        return sets.select(user, F.explode("_ps").alias("period"), F.array_min("_ps").alias("cohort"))
+    pairs = active.groupBy(F.col(user).alias(user), period.alias("period")).agg(*extra_aggs)
     return pairs.withColumn("cohort", F.min("period").over(Window.partitionBy(user)))
 
 

@@ -33,8 +33,10 @@ MULTI_ARM = "*multi*"
 def arm_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (user_id, test_name): smallest arm and number of distinct arms listed."""
     tm = load(spark, data_dir, "test_members")
-    return tm.groupBy("user_id", "test_name").agg(
-        F.min("arm").alias("arm"), F.count_distinct("arm").alias("arms"))
+    # The set of a user's arms in a test is bounded by the test's arms: one shuffle.
+    sets = tm.groupBy("user_id", "test_name").agg(F.collect_set("arm").alias("_arms"))
+    return sets.select("user_id", "test_name", F.array_min("_arms").alias("arm"),
+                       F.size("_arms").cast("long").alias("arms"))
 
 
 def clean_members(spark: SparkSession, data_dir: str, test_name: str | None = None) -> DataFrame:

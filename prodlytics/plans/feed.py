@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from prodlytics.functions.numeric import pct
 from prodlytics.functions.timeparts import (format_utc_ms, minute_timestamp, ms_time_of_day,
-                                            ms_weekday_name, round_ms_to_minute, utc_date_ms,
+                                            ms_weekday_name, round_ms_to_minute, utc_date, utc_date_ms,
                                             utc_timestamp, utc_wall_clock)
 from prodlytics.operators.shares import with_share
 from prodlytics.session import run_dir
@@ -201,14 +201,15 @@ def refresh_rollups(spark: SparkSession, data_dir: str, store: str, start: str,
 def read_rollups(spark: SparkSession, store: str, start: str | None = None, end: str | None = None
                  ) -> DataFrame:
     """The stored rollups as one long table, optionally limited to minutes in a range."""
-    e = spark.read.parquet(f"{store}/engagement").drop("dt_date")
-    v = spark.read.parquet(f"{store}/visits").drop("dt_date")
-    out = long_rollups(e, v)
-    if start:
-        out = out.where(F.col("dt") >= utc_timestamp(start))
-    if end:
-        out = out.where(F.col("dt") <= utc_timestamp(end))
-    return out
+    def table(name):
+        t = spark.read.parquet(f"{store}/{name}")
+        if start:
+            t = t.where((F.col("dt_date") >= utc_date(utc_timestamp(start))) & (F.col("dt") >= utc_timestamp(start)))
+        if end:
+            t = t.where((F.col("dt_date") <= utc_date(utc_timestamp(end))) & (F.col("dt") <= utc_timestamp(end)))
+        return t.drop("dt_date")
+
+    return long_rollups(table("engagement"), table("visits"))
 
 
 def feed_rollup_refresh(spark: SparkSession, data_dir: str, start: str | None = None,
