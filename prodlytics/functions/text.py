@@ -80,3 +80,14 @@ def clean_place_name(col, phrases: Sequence[str] = PLACE_TYPE_PHRASES) -> Column
         val = F.replace(name, F.lit(p + " "), F.lit(""))
         expr = F.when(cond, val) if expr is None else expr.when(cond, val)
     return expr.otherwise(name)
+
+
+def encode_labels(col, mapping: dict[str, int]) -> Column:
+    """Fixed integer code of a label; labels outside the mapping give NULL."""
+    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    return F.try_element_at(lookup, _c(col))
+
+
+def format_percent(col, digits: int = 1) -> Column:
+    """A ratio as a percentage string, such as ``12.5%``."""
+    return F.format_string(f"%.{digits}f%%", _c(col).cast("double") * 100.0)
