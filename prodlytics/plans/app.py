@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from prodlytics.functions.numeric import pct, safe_div
 from prodlytics.functions.text import canonical_event_name, keyword_category, trim_lower
-from prodlytics.functions.timeparts import monday_of, utc_date
+from prodlytics.functions.timeparts import monday_of, period_key, utc_date
 from prodlytics.operators.cohorts import retention_table, user_periods
 from prodlytics.operators.hypothesis import z_test_columns
 from prodlytics.operators.profiling import describe_discrete, value_counts
@@ -333,3 +333,58 @@ SELECT device, unnest([0.5, 0.9, 0.95, 0.99]::DOUBLE[]) AS prob, count(*) AS n,
        unnest(quantile_cont(amount, [0.5, 0.9, 0.95, 0.99])) AS value
 FROM o GROUP BY device
 """
+
+
+# ---------------------------------------------------------------- activity by acquisition channel
+
+def _events_with_source(spark, data_dir) -> DataFrame:
+    nu = load(spark, data_dir, "new_users").select("user_id", "source")
+    return good_events(spark, data_dir).join(nu, "user_id", "left")
+
+
+def app_active_users_by_source(spark: SparkSession, data_dir: str,
+                               grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
+    """Distinct active app users per day, ``YYYY-WW`` week and month, by acquisition source.
+
+    Users unknown to the sign-up table, or without a source, form the NULL source.
+    """
+    ev = _events_with_source(spark, data_dir).select("user_id", "source", "event_date")
+    keyed = ev.select("user_id", "source", F.explode(F.array(*[
+        F.struct(F.lit(g).alias("grain"), period_key("event_date", g).alias("period")) for g in grains
+    ])).alias("k")).select("user_id", "source", "k.grain", "k.period")
+    return keyed.groupBy("grain", "period", "source").agg(F.count_distinct("user_id").alias("users"))
+
+
+def weekly_retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention of app users per acquisition source (NULL for unknown users)."""
+    nu = load(spark, data_dir, "new_users").select("user_id", "source")
+    pairs = user_periods(good_events(spark, data_dir), "user_id", monday_of(utc_date("event_time")))
+    pairs = pairs.join(nu, "user_id", "left")
+    cells = (pairs.withColumn("age", F.floor(F.datediff("period", "cohort") / 7).cast("int"))
+             .groupBy(F.col("cohort").alias("cohort_week"), "source", "age")
+             .agg(F.count(F.lit(1)).alias("users")))
+    w = Window.partitionBy("cohort_week", "source")
+    base = F.coalesce(F.max(F.when(F.col("age") == 0, F.col("users"))).over(w), F.lit(0)).cast("long")
+    return (cells.withColumn("cohort_users", base)
+            .withColumn("retention", F.try_divide(F.col("users").cast("double"), F.col("cohort_users"))))
+
+
+ACTIVE_APP_USERS_BY_SOURCE_SQL = "WITH " + _GOOD + """,
+e AS (SELECT g.user_id, n.source, g.event_date AS d FROM g LEFT JOIN new_users n ON g.user_id = n.user_id)
+SELECT 'day' AS grain, strftime(d, '%Y-%m-%d') AS period, source, count(DISTINCT user_id) AS users FROM e GROUP BY 1, 2, 3
+UNION ALL SELECT 'week', strftime(d, '%Y-%W'), source, count(DISTINCT user_id) FROM e GROUP BY 1, 2, 3
+UNION ALL SELECT 'month', strftime(d, '%Y-%m'), source, count(DISTINCT user_id) FROM e GROUP BY 1, 2, 3
+"""
+
+WEEKLY_RETENTION_BY_SOURCE_SQL = "WITH " + _GOOD + """,
+uw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS w FROM g),
+c AS (SELECT user_id, min(w) AS cohort FROM uw GROUP BY user_id),
+cells AS (SELECT c.cohort AS cohort_week, n.source, CAST((uw.w - c.cohort) // 7 AS INTEGER) AS age,
+                 count(*) AS users
+          FROM uw JOIN c USING (user_id) LEFT JOIN new_users n ON uw.user_id = n.user_id GROUP BY 1, 2, 3)
+SELECT cohort_week, source, age, users,
+       coalesce(max(CASE WHEN age = 0 THEN users END) OVER (PARTITION BY cohort_week, source), 0) AS cohort_users,
+       users / nullif(coalesce(max(CASE WHEN age = 0 THEN users END)
+                               OVER (PARTITION BY cohort_week, source), 0), 0) AS retention
+FROM cells
+"""

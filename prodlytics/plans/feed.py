@@ -314,3 +314,18 @@ SELECT 'engagement' AS rollup, item_topic, CAST(NULL AS VARCHAR) AS source_topic
 UNION ALL
 SELECT 'visits', item_topic, source_topic, age_segment, dt, CAST(NULL AS VARCHAR), visits FROM v
 """
+
+
+def feed_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events and users per UTC hour of day and event type, for time-of-day planning."""
+    log = _feed(spark, data_dir)
+    hour = F.pmod(F.floor(F.col("ts_ms") / 3_600_000).cast("long"), F.lit(24)).cast("int")
+    return log.groupBy(hour.alias("hour"), "event").agg(
+        F.count_distinct("event_id").alias("events"), F.count_distinct("user_id").alias("users"))
+
+
+HOURLY_PROFILE_SQL = """
+SELECT CAST(hour(epoch_ms(ts_ms)) AS INTEGER) AS hour, event, count(DISTINCT event_id) AS events,
+       count(DISTINCT user_id) AS users
+FROM feed_log GROUP BY 1, 2
+"""

@@ -298,13 +298,14 @@ def _predictions(model, test: DataFrame) -> DataFrame:
 
 
 def logistic_churn(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = 0,
-                   c: float = 1.0) -> DataFrame:
+                   c: float = 1.0, data: DataFrame | None = None) -> DataFrame:
     """Held-out churn probabilities from L2 logistic regression (inverse strength ``c``).
 
     The penalty ``|w|^2 / 2`` next to the summed log-loss equals MLlib's mean log-loss
-    with ``regParam = 1 / (c * n_train)``.
+    with ``regParam = 1 / (c * n_train)``. ``data`` may pass a prepared model frame.
     """
-    data, _, _ = _model_frame(spark, data_dir, test_fraction, seed)
+    if data is None:
+        data, _, _ = _model_frame(spark, data_dir, test_fraction, seed)
     train = data.where(F.col("part") == "train")
     n = train.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n, 1)),
@@ -314,9 +315,10 @@ def logistic_churn(spark: SparkSession, data_dir: str, test_fraction: float = 0.
 
 
 def forest_churn(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = 0,
-                 trees: int = 100) -> DataFrame:
+                 trees: int = 100, data: DataFrame | None = None) -> DataFrame:
     """Held-out churn probabilities from a seeded random forest of deep trees."""
-    data, _, _ = _model_frame(spark, data_dir, test_fraction, seed)
+    if data is None:
+        data, _, _ = _model_frame(spark, data_dir, test_fraction, seed)
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=30,
                                 minInstancesPerNode=1, featureSubsetStrategy="sqrt", bootstrap=True,
                                 maxBins=64, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024,
@@ -350,10 +352,13 @@ def churn_model_job(spark: SparkSession, data_dir: str, output: str | None = Non
     target = output or run_dir(spark, "churn_model")
     data, stats, _ = _model_frame(spark, data_dir, test_fraction, seed)
     write_table(stats, f"{target}/scaler_stats")
+    # The split and scaled features are written once and both models train from them.
+    write_table(data.select(ID, "part", "features", "label"), f"{target}/model_frame")
+    frame = spark.read.parquet(f"{target}/model_frame")
     labels = _members(spark, data_dir)
     metrics = []
     for name, fn in (("logistic", logistic_churn), ("forest", forest_churn)):
-        write_table(fn(spark, data_dir, test_fraction, seed), f"{target}/predictions_{name}")
+        write_table(fn(spark, data_dir, test_fraction, seed, data=frame), f"{target}/predictions_{name}")
         preds = spark.read.parquet(f"{target}/predictions_{name}")
         metrics.append(confusion_metrics(preds, labels, name))
     write_table(metrics[0].unionByName(metrics[1]), f"{target}/metrics")
@@ -374,7 +379,7 @@ def _all_scaled(spark, data_dir):
 def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
     """k-means segments on standardized features, numbered by ascending centroid lifetime."""
     data, feats = _all_scaled(spark, data_dir)
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="features",
                    predictionCol="raw").fit(data)
     assigned = model.transform(data).select(ID, "raw", "z_lifetime")
     order = assigned.groupBy("raw").agg(F.avg("z_lifetime").alias("c"))
