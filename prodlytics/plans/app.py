@@ -255,7 +255,7 @@ FROM n
 
 CUTOFF_IMPACT_SQL = """
 WITH a AS (SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) >= DATE '2025-10-13' AS kept FROM app_events)
-SELECT count(*) AS rows_total, count_if(kept) AS rows_kept, 100.0 * count_if(kept) / count(*) AS pct_rows,
+SELECT count(*) AS rows_total, count(*) FILTER (WHERE kept) AS rows_kept, 100.0 * count(*) FILTER (WHERE kept) / count(*) AS pct_rows,
        count(DISTINCT user_id) AS users_total, count(DISTINCT CASE WHEN kept THEN user_id END) AS users_kept,
        100.0 * count(DISTINCT CASE WHEN kept THEN user_id END) / count(DISTINCT user_id) AS pct_users
 FROM a
@@ -268,7 +268,7 @@ SELECT device AS value, count(*) AS rows, count(*) / sum(count(*)) OVER () AS sh
 EVENTS_PER_USER_SUMMARY_SQL = "WITH " + _GOOD + """,
 u AS (SELECT user_id, count(*) AS events FROM g GROUP BY user_id)
 SELECT count(*) AS users, avg(events) AS mean_events, quantile_cont(events, 0.5) AS median_events,
-       min(events) AS min_events, max(events) AS max_events, count_if(events = 1) AS single_event_users
+       min(events) AS min_events, max(events) AS max_events, count(*) FILTER (WHERE events = 1) AS single_event_users
 FROM u
 """
 
@@ -306,7 +306,7 @@ f AS (SELECT user_id,
 SELECT concat_ws('+', CASE WHEN a1 THEN 'tips_show' END, CASE WHEN a2 THEN 'tips_click' END,
                  CASE WHEN a3 THEN 'search' END, CASE WHEN a4 THEN 'map' END,
                  CASE WHEN a5 THEN 'photos_show' END, CASE WHEN a6 THEN 'favorites_add' END) AS segment,
-       count(*) AS users, count_if(t) AS converted, count_if(t) / count(*) AS rate
+       count(*) AS users, count(*) FILTER (WHERE t) AS converted, count(*) FILTER (WHERE t) / count(*) AS rate
 FROM f GROUP BY 1
 """
 

@@ -543,8 +543,8 @@ mm AS (SELECT user_id, test_name, arm FROM a WHERE arms = 1
 f AS (SELECT user_id, bool_or(event_name = 'main_screen') AS s1, bool_or(event_name = 'product_page') AS s2,
              bool_or(event_name = 'product_cart') AS s3, bool_or(event_name = 'purchase') AS s4
       FROM g GROUP BY user_id),
-agg AS (SELECT mm.test_name, mm.arm, count(*) AS arm_users, count_if(s1) AS u1, count_if(s2) AS u2,
-               count_if(s3) AS u3, count_if(s4) AS u4
+agg AS (SELECT mm.test_name, mm.arm, count(*) AS arm_users, count(*) FILTER (WHERE s1) AS u1, count(*) FILTER (WHERE s2) AS u2,
+               count(*) FILTER (WHERE s3) AS u3, count(*) FILTER (WHERE s4) AS u4
         FROM mm JOIN f ON mm.user_id = f.user_id GROUP BY 1, 2)
 SELECT test_name, arm, 'main_screen' AS step, u1 AS users, arm_users, 100.0 * u1 / nullif(arm_users, 0) AS pct FROM agg
 UNION ALL SELECT test_name, arm, 'product_page', u2, arm_users, 100.0 * u2 / nullif(arm_users, 0) FROM agg

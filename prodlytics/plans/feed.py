@@ -254,11 +254,11 @@ GROUP BY 1, 2, 3, 4
 """
 
 TOPIC_MINUTE_VISITS_SQL = "WITH v AS (" + VISIT_CELLS_SQL + """)
-SELECT item_topic, dt, sum(visits) AS visits FROM v GROUP BY 1, 2
+SELECT item_topic, dt, CAST(sum(visits) AS BIGINT) AS visits FROM v GROUP BY 1, 2
 """
 
 SOURCE_TOPIC_SHARE_SQL = "WITH v AS (" + VISIT_CELLS_SQL + """),
-s AS (SELECT source_topic, sum(visits) AS visits FROM v GROUP BY 1)
+s AS (SELECT source_topic, CAST(sum(visits) AS BIGINT) AS visits FROM v GROUP BY 1)
 SELECT source_topic, visits, visits / sum(visits) OVER () AS share FROM s
 """
 

@@ -448,15 +448,15 @@ CHURN_CLASS_PROFILE_SQL = "\nUNION ALL\n".join(
     for f in GYM_FEATURES)
 
 CONTRACT_CHURN_RATE_SQL = """
-SELECT CAST(contract_period AS VARCHAR) AS segment, count(*) AS members, count_if(churn = 1) AS churned,
-       count_if(churn = 1) / count(*) AS rate
+SELECT CAST(contract_period AS VARCHAR) AS segment, count(*) AS members, count(*) FILTER (WHERE churn = 1) AS churned,
+       count(*) FILTER (WHERE churn = 1) / count(*) AS rate
 FROM gym_members GROUP BY 1
 """
 
 PARTNER_CHURN_GAP_SQL = """
-WITH r AS (SELECT count_if(partner = 0) AS n0, count_if(partner = 1) AS n1,
-                  count_if(partner = 0 AND churn = 1) / nullif(count_if(partner = 0), 0) AS p0,
-                  count_if(partner = 1 AND churn = 1) / nullif(count_if(partner = 1), 0) AS p1
+WITH r AS (SELECT count(*) FILTER (WHERE partner = 0) AS n0, count(*) FILTER (WHERE partner = 1) AS n1,
+                  count(*) FILTER (WHERE partner = 0 AND churn = 1) / nullif(count(*) FILTER (WHERE partner = 0), 0) AS p0,
+                  count(*) FILTER (WHERE partner = 1 AND churn = 1) / nullif(count(*) FILTER (WHERE partner = 1), 0) AS p1
            FROM gym_members WHERE partner IS NOT NULL)
 SELECT 'partner' AS flag, n0, n1, p0, p1, 1 - p0 / nullif(p1, 0) AS gap FROM r
 """

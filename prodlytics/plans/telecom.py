@@ -163,9 +163,9 @@ def subscriber_churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
 
 SUBSCRIBER_MONTHLY_USAGE_SQL = """
 SELECT user_id, CAST(date_trunc('month', used_on) AS DATE) AS month,
-       count_if(service = 'call' AND coalesce(amount, 0) > 0) AS calls,
+       count(*) FILTER (WHERE service = 'call' AND coalesce(amount, 0) > 0) AS calls,
        CAST(coalesce(sum(CASE WHEN service = 'call' THEN ceil(coalesce(amount, 0)) END), 0) AS BIGINT) AS minutes,
-       count_if(service = 'sms') AS messages,
+       count(*) FILTER (WHERE service = 'sms') AS messages,
        CAST(coalesce(sum(CASE WHEN service = 'data' THEN ceil(coalesce(amount, 0)) END), 0) AS BIGINT) AS mb_used
 FROM (SELECT * FROM usage_log QUALIFY row_number() OVER (PARTITION BY record_id) = 1)
 GROUP BY 1, 2
@@ -190,12 +190,12 @@ k AS (SELECT j.*, ({_CENTS.replace('monthly_fee', 'o.monthly_fee').replace('minu
                     .replace('per_minute', 'o.per_minute').replace('per_message', 'o.per_message')
                     .replace('per_gb', 'o.per_gb')}) AS alt
       FROM j JOIN plans o ON o.plan <> j.plan)
-SELECT plan, month, count(*) AS users, count_if(minutes > minutes_included) AS over_minutes,
-       count_if(messages > messages_included) AS over_messages, count_if(mb_used > mb_included) AS over_mb,
+SELECT plan, month, count(*) AS users, count(*) FILTER (WHERE minutes > minutes_included) AS over_minutes,
+       count(*) FILTER (WHERE messages > messages_included) AS over_messages, count(*) FILTER (WHERE mb_used > mb_included) AS over_mb,
        avg(CASE WHEN minutes > minutes_included THEN minutes - minutes_included END) AS mean_excess_minutes,
        avg(CASE WHEN messages > messages_included THEN messages - messages_included END) AS mean_excess_messages,
        avg(CASE WHEN mb_used > mb_included THEN mb_used - mb_included END) AS mean_excess_mb,
-       count_if(alt < own) AS better_off_other
+       count(*) FILTER (WHERE alt < own) AS better_off_other
 FROM k GROUP BY 1, 2
 """
 

@@ -14,16 +14,21 @@ TABLES = ["feed_log", "app_events", "new_users", "test_members", "visits", "purc
           "pages"]
 
 
-def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+# Spark SQL type names and the DuckDB type of the same values.
+SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+                   "date": "DATE", "timestamp": "TIMESTAMP", "boolean": "BOOLEAN",
+                   "decimal(12,2)": "DECIMAL(12,2)", "array<bigint>": "BIGINT[]"}
+
+
+def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    rel = con.sql(sql)
+    return list(rel.columns), [str(t) for t in rel.types], rel.fetchall()
 
 
 def _norm(v):
@@ -69,9 +74,13 @@ def _rows(values, columns):
 
 def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-6):
     """The Spark result and the DuckDB result hold the same rows (columns by name)."""
-    exp_cols, exp_rows = duckdb_result(sql, data_dir)
+    exp_cols, exp_types, exp_rows = duckdb_result(sql, data_dir)
     cols = list(spark_df.columns)
     assert sorted(cols) == sorted(exp_cols), (cols, exp_cols)
+    types = dict(zip(exp_cols, exp_types))
+    for f in spark_df.schema.fields:
+        spark_type = f.dataType.simpleString()
+        assert SPARK_TO_DUCKDB.get(spark_type, spark_type) == types[f.name], (f.name, spark_type, types[f.name])
     got = [tuple(r[c] for c in cols) for r in spark_df.collect()]
     idx = [exp_cols.index(c) for c in cols]
     exp = [tuple(row[i] for i in idx) for row in exp_rows]
