@@ -20,9 +20,20 @@ def with_total(df: DataFrame, col: str, out: str, by: Sequence[str] = ()) -> Dat
     if keys:
         from prodlytics.operators.ranks import null_safe_join
         return null_safe_join(df, totals, keys, how="left")
-    return (df.withColumn("__one", F.lit(1))
-            .join(F.broadcast(totals.withColumn("__one", F.lit(1))), "__one", "left")
-            .drop("__one"))
+    return attach_row(df, totals, "left")
+
+
+def attach_row(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataFrame:
+    """Adds the columns of ``one_row`` to every row of ``df``.
+
+    ``one_row`` must hold at most one row, such as a global aggregate (no grouping keys),
+    so broadcasting it is bounded whatever the size of ``df``. With ``how="left"`` the rows
+    of ``df`` are kept, with NULLs, when ``one_row`` is empty.
+    """
+    key = "__attach_row"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, how)
+            .drop(key))
 
 
 def with_share(df: DataFrame, col: str, out: str, by: Sequence[str] = ()) -> DataFrame:

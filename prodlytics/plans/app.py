@@ -20,6 +20,7 @@ from prodlytics.operators.cohorts import retention_table, user_periods
 from prodlytics.operators.hypothesis import z_test_columns
 from prodlytics.operators.profiling import describe_discrete, value_counts
 from prodlytics.operators.ranks import exact_percentiles
+from prodlytics.operators.shares import attach_row
 from prodlytics.sources.app_events import (CANONICAL_NAME_SQL, CLEAN_EVENTS_SQL, KNOWN_NAMES_SQL,
                                            good_events, ingest_app_events)
 from prodlytics.sources.sinks import write_table
@@ -79,7 +80,7 @@ def activity_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.min("events").alias("min_events"), F.max("events").alias("max_events"),
                          F.count_if(F.col("events") == 1).alias("single_event_users"))
     med = exact_percentiles(per_user, "events", [0.5]).select(F.col("value").alias("median_events"))
-    return (stats.withColumn("__k", F.lit(1)).join(med.withColumn("__k", F.lit(1)), "__k", "left")
+    return (attach_row(stats, med, "left")
             .select("users", "mean_events", "median_events", "min_events", "max_events",
                     "single_event_users"))
 
@@ -97,7 +98,7 @@ def funnel_reach(spark: SparkSession, data_dir: str, steps: Sequence[str] = FUNN
     users = flags.agg(F.count(F.lit(1)).alias("all_users"),
                       *[F.count_if(F.col(f"did_{s}")).alias(f"u{i}") for i, s in enumerate(steps)])
     events = ev.agg(*[F.count_if(F.col("event_name") == s).alias(f"e{i}") for i, s in enumerate(steps)])
-    row = users.withColumn("__k", F.lit(1)).join(events.withColumn("__k", F.lit(1)), "__k")
+    row = attach_row(users, events)
     structs = []
     for i, s in enumerate(steps):
         prev = F.col(f"u{i - 1}") if i > 0 else F.col("u0")
@@ -179,7 +180,7 @@ def daily_event_spread(spark: SparkSession, data_dir: str, events: Sequence[str]
     daily = ev.groupBy("event_name", "day").agg(F.count(F.lit(1)).alias("n"))
     span = ev.agg((F.datediff(F.max("day"), F.min("day")) + 1).alias("days"))
     per_event = daily.groupBy("event_name").agg(F.count(F.lit(1)).alias("active_days"))
-    zeros = (per_event.withColumn("__k", F.lit(1)).join(F.broadcast(span.withColumn("__k", F.lit(1))), "__k")
+    zeros = (attach_row(per_event, span)
              .select("event_name", F.lit(0).cast("long").alias("n"),
                      (F.col("days") - F.col("active_days")).alias("w"))
              .where(F.col("w") > 0))

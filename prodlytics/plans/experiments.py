@@ -18,7 +18,7 @@ from prodlytics.functions.text import canonical_event_name
 from prodlytics.functions.timeparts import utc_date
 from prodlytics.operators.hypothesis import mann_whitney, z_test_columns
 from prodlytics.operators.ranks import exact_percentiles
-from prodlytics.operators.shares import with_share
+from prodlytics.operators.shares import attach_row, with_share
 from prodlytics.plans.app import FUNNEL_STEPS, user_flags
 from prodlytics.session import run_dir
 from prodlytics.sources.app_events import CLEAN_EVENTS_SQL, good_events
@@ -389,7 +389,7 @@ def _order_limits(orders: DataFrame, orders_prob: float = 0.95, amount_prob: flo
     per_buyer = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"))
     mo = exact_percentiles(per_buyer, "orders", [orders_prob]).select(F.col("value").alias("max_orders"))
     ma = exact_percentiles(orders, "amount", [amount_prob]).select(F.col("value").alias("max_amount"))
-    return mo.withColumn("__k", F.lit(1)).join(ma.withColumn("__k", F.lit(1)), "__k")
+    return attach_row(mo, ma)
 
 
 def order_percentiles(spark: SparkSession, data_dir: str,
@@ -407,10 +407,10 @@ def order_percentiles(spark: SparkSession, data_dir: str,
 def abnormal_users(spark: SparkSession, data_dir: str, events: DataFrame | None = None) -> DataFrame:
     """Checkout buyers above the order-count or order-amount limits, with the limits."""
     _, orders = checkout_orders(spark, data_dir, events)
-    limits = F.broadcast(_order_limits(orders))
+    limits = _order_limits(orders)
     per_buyer = orders.groupBy("user_id", "arm").agg(F.count(F.lit(1)).alias("orders"),
                                                      F.max("amount").alias("max_order_amount"))
-    j = per_buyer.withColumn("__k", F.lit(1)).join(limits, "__k")
+    j = attach_row(per_buyer, limits)
     return (j.withColumn("too_many", F.col("orders") > F.col("max_orders"))
             .withColumn("too_large", F.col("max_order_amount") > F.col("max_amount"))
             .where(F.col("too_many") | F.col("too_large"))
@@ -445,7 +445,7 @@ def shop_ab_tests(spark: SparkSession, data_dir: str, events: DataFrame | None =
                                               F.sum(F.when(F.col("arm") == a, F.col("w")))).alias(f"m_{a}")
                                  for a in ("A", "B")])
             lift = F.try_subtract(F.try_divide("m_B", F.when(F.col("m_A") != 0, F.col("m_A"))), F.lit(1.0))
-            row = (test.withColumn("__k", F.lit(1)).join(means.withColumn("__k", F.lit(1)), "__k")
+            row = (attach_row(test, means)
                    .select(F.lit(metric).alias("metric"), F.lit(data).alias("data"), "n_a", "n_b",
                            "u_stat", "p_value", lift.alias("lift"), "reject"))
             results.append(row)
@@ -478,7 +478,7 @@ def events_per_user_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(med.select("arm", F.col("value").alias("median")), "arm")
     one = stats.agg(*[F.max(F.when(F.col("arm") == a, F.col(c))).alias(f"{c}_{a.lower()}")
                       for a in ("A", "B") for c in ("mean", "median")])
-    return (test.withColumn("__k", F.lit(1)).join(one.withColumn("__k", F.lit(1)), "__k")
+    return (attach_row(test, one)
             .select("n_a", "mean_a", "median_a", "n_b", "mean_b", "median_b", "u_stat", "p_value",
                     "reject"))
 

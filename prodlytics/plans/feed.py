@@ -18,7 +18,7 @@ from prodlytics.functions.numeric import pct
 from prodlytics.functions.timeparts import (format_utc_ms, minute_timestamp, ms_time_of_day,
                                             ms_weekday_name, round_ms_to_minute, utc_date, utc_date_ms,
                                             utc_timestamp, utc_wall_clock)
-from prodlytics.operators.shares import with_share
+from prodlytics.operators.shares import attach_row, with_share
 from prodlytics.session import run_dir
 from prodlytics.sources.rollup_store import replace_range
 from prodlytics.sources.tables import load
@@ -95,7 +95,7 @@ def engagement_depth(spark: SparkSession, data_dir: str, ages: Sequence[str] | N
     per = _select(cells, topics, ages, start, end).groupBy("event").agg(
         F.avg(F.col("unique_users").cast("double")).alias("avg_users"))
     top = per.agg(F.max("avg_users").alias("__top"))
-    return (per.withColumn("__k", F.lit(1)).join(F.broadcast(top.withColumn("__k", F.lit(1))), "__k")
+    return (attach_row(per, top)
             .select("event", "avg_users", pct("avg_users", "__top").alias("pct")))
 
 
@@ -148,7 +148,7 @@ def topic_share_top_sets(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     cum = Window.partitionBy("age_segment").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     segments = counts.agg(F.count_distinct("age_segment").alias("__segs"))
     in_sets = top.groupBy("source_topic").agg(F.count(F.lit(1)).alias("__in"))
-    flag = (in_sets.withColumn("__k", F.lit(1)).join(F.broadcast(segments.withColumn("__k", F.lit(1))), "__k")
+    flag = (attach_row(in_sets, segments)
             .select("source_topic", (F.col("__in") == F.col("__segs")).alias("in_all")))
     return (top.withColumn("cum_share", F.sum("share").over(cum)).join(flag, "source_topic")
             .select("age_segment", "rank", "source_topic", "events", "share", "cum_share", "in_all"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from prodlytics.functions.numeric import safe_div
 from prodlytics.operators.ranks import exact_percentiles, null_safe_join
+from prodlytics.operators.shares import attach_row
 from prodlytics.session import run_dir, shared_dir
 from prodlytics.sources.sinks import write_table
 from prodlytics.sources.tables import load
@@ -139,7 +140,7 @@ def bin_quantile_rate(spark: SparkSession, data_dir: str, column: str = "age", q
     m = _members(spark, data_dir).where(F.col(column).isNotNull()).withColumn("v", F.col(column).cast("double"))
     probs = [i / q for i in range(q + 1)]
     edges = (exact_percentiles(m, "v", probs).agg(F.array_sort(F.collect_set("value")).alias("e")))
-    j = m.withColumn("__k", F.lit(1)).join(F.broadcast(edges.withColumn("__k", F.lit(1))), "__k")
+    j = attach_row(m, edges)
     nb = F.greatest(F.size("e") - 1, F.lit(1))
     b = F.greatest(F.lit(1), F.size(F.filter("e", lambda e: e < F.col("v"))))
     j = j.withColumn("bin", F.least(b, nb))
@@ -161,7 +162,7 @@ def histogram_counts(spark: SparkSession, data_dir: str, column: str = "avg_clas
     m = _members(spark, data_dir).where(F.col(column).isNotNull()).select(
         F.col(by).alias("group"), F.col(column).cast("double").alias("v"))
     rng = m.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    j = m.withColumn("__k", F.lit(1)).join(F.broadcast(rng.withColumn("__k", F.lit(1))), "__k")
+    j = attach_row(m, rng)
     width = (F.col("hi") - F.col("lo")) / bins
 
     def edge(i):
@@ -271,12 +272,12 @@ def standardize_features(spark: SparkSession, data_dir: str, test_fraction: floa
 def _scaled(df: DataFrame, feats: Sequence[str], stats: DataFrame) -> DataFrame:
     """Wide standardized features and a ``features`` vector (stats are one row per feature)."""
     wide = stats.agg(*[F.max(F.when(F.col("feature") == f, F.struct("m", "s"))).alias(f"__{f}") for f in feats])
-    j = df.withColumn("__k", F.lit(1)).join(F.broadcast(wide.withColumn("__k", F.lit(1))), "__k")
+    j = attach_row(df, wide)
     for f in feats:
         j = j.withColumn(f"z_{f}", F.when(F.col(f"__{f}.s") > 0,
                                           (F.col(f).cast("double") - F.col(f"__{f}.m")) / F.col(f"__{f}.s"))
                          .otherwise(F.lit(0.0)))
-    j = j.drop(*[f"__{f}" for f in feats], "__k")
+    j = j.drop(*[f"__{f}" for f in feats])
     return VectorAssembler(inputCols=[f"z_{f}" for f in feats], outputCol="features").transform(j)
 
 

@@ -18,6 +18,7 @@ from prodlytics.functions.text import clean_place_name
 from prodlytics.functions.timeparts import month_name, weekday_name
 from prodlytics.operators.profiling import describe_numeric, missing_report, table_profile
 from prodlytics.operators.ranks import exact_percentiles, null_safe_join, percentile_rank
+from prodlytics.operators.shares import attach_row
 from prodlytics.plans.gym import correlation_table
 from prodlytics.sources.sinks import materialize
 from prodlytics.sources.tables import load
@@ -117,7 +118,7 @@ def bin_equal_width(spark: SparkSession, data_dir: str, column: str = "total_are
     l = _listings(spark, data_dir).where(F.col(column).isNotNull()).select(
         F.col(column).cast("double").alias("v"), F.col(value).cast("double").alias("y"))
     rng = l.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    j = l.withColumn("__k", F.lit(1)).join(F.broadcast(rng.withColumn("__k", F.lit(1))), "__k")
+    j = attach_row(l, rng)
     width = (F.col("hi") - F.col("lo")) / n
     inner = F.transform(F.sequence(F.lit(1), F.lit(max(n - 1, 1))), lambda i: F.col("lo") + i * width) \
         if n > 1 else F.array().cast("array<double>")

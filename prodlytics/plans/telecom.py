@@ -14,6 +14,7 @@ from prodlytics.functions.numeric import safe_div
 from prodlytics.functions.text import trim_lower
 from prodlytics.functions.timeparts import month_start
 from prodlytics.operators.hypothesis import t_test_columns
+from prodlytics.operators.shares import attach_row
 from prodlytics.session import run_dir
 from prodlytics.sources.sinks import write_table
 from prodlytics.sources.tables import load
@@ -100,7 +101,7 @@ def city_revenue_t_test(spark: SparkSession, data_dir: str, city: str | None = N
     else:
         chosen = spark.range(1).select(F.lit(city.strip().lower()).alias("chosen"))
     b = monthly_bills(spark, data_dir).join(subs, "user_id")
-    b = b.withColumn("__k", F.lit(1)).join(F.broadcast(chosen.withColumn("__k", F.lit(1))), "__k")
+    b = attach_row(b, chosen)
     v = F.col("bill").cast("double")
     side = F.when(F.col("city") == F.col("chosen"), F.lit("a")).otherwise(F.lit("b"))
     b = b.withColumn("side", side)

@@ -19,6 +19,7 @@ from prodlytics.functions.timeparts import (month_start, months_between_starts,
 from prodlytics.operators.cohorts import retention_table, user_periods, with_age
 from prodlytics.operators.profiling import deduplicate, duplicate_report
 from prodlytics.operators.ranks import exact_percentiles, null_safe_join
+from prodlytics.operators.shares import attach_row
 from prodlytics.sources.sinks import materialize
 from prodlytics.sources.tables import load
 
@@ -78,9 +79,7 @@ def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     top = counts.agg(F.max("n").alias("n"))
     modes = (counts.join(F.broadcast(top), "n")
              .agg(F.array_sort(F.collect_list("len")).alias("modes")))
-    return (stats.withColumn("__k", F.lit(1))
-            .join(median.withColumn("__k", F.lit(1)), "__k", "left")
-            .join(modes.withColumn("__k", F.lit(1)), "__k", "left")
+    return (attach_row(attach_row(stats, median, "left"), modes, "left")
             .select("sessions", "mean_seconds", "median_seconds", "modes"))
 
 

@@ -7,11 +7,13 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from prodlytics.functions.text import canonical_event_name, clean_place_name, keyword_category
 from prodlytics.functions.timeparts import minute_timestamp, round_ms_to_minute, week_of_year_key
 from prodlytics.operators.hypothesis import mann_whitney, t_test_columns, z_test_columns
 from prodlytics.operators.ranks import exact_percentiles, percentile_rank
+from prodlytics.operators.shares import attach_row, with_share
 
 
 def _values_with_ties(n=400, seed=3):
@@ -169,3 +171,18 @@ def test_place_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r["c"] for r in df.select(clean_place_name("n").alias("c")).collect()]
     assert got == ["Мурино", "Кудрово", "Санкт-Петербург", "Токсово", "Рассвет", "село", None]
+
+
+def test_attach_row_and_shares(spark):
+    rows = [(1, "a", 2.0), (2, "a", None), (3, "b", 6.0), (4, None, 0.0), (4, None, 0.0)]
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    total = df.agg(F.sum("v").alias("t"))
+    got = sorted((r["id"], r["t"]) for r in attach_row(df, total).collect())
+    assert got == [(1, 8.0), (2, 8.0), (3, 8.0), (4, 8.0), (4, 8.0)]
+    empty = total.where(F.lit(False))
+    assert attach_row(df, empty).count() == 0
+    kept = attach_row(df, empty, "left").collect()
+    assert len(kept) == 5 and all(r["t"] is None for r in kept)
+    shares = {(r["id"], r["g"]): r["s"] for r in with_share(df.dropDuplicates(), "v", "s", ["g"]).collect()}
+    assert shares[(1, "a")] == 1.0 and shares[(2, "a")] is None and shares[(3, "b")] == 1.0
+    assert shares[(4, None)] is None
