@@ -6,7 +6,8 @@ Instead:
 1. count rows per distinct ``(group, value)`` (partial aggregation before the shuffle,
    so a hot value costs one row);
 2. cut the value axis into buckets at approximate quantile edges (a bounded list,
-   computed once);
+   computed once; at least as many buckets as the session has shuffle partitions, so
+   the window work below spreads over the whole cluster);
 3. take running counts inside each ``(group, bucket)`` with a window;
 4. add per-bucket offsets from a small ``(group, bucket)`` table.
 
@@ -17,12 +18,16 @@ interpolation between order statistics) and rank-sum statistics.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# Fewest value buckets of a rank table; more are used when the session has more
+# shuffle partitions.
+MIN_BUCKETS = 64
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
@@ -44,26 +49,41 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*renamed.values())
 
 
-def bucket_edges(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
-    """Approximate quantile edges of ``value``: at most ``buckets - 1`` distinct doubles."""
+def default_buckets(df: DataFrame) -> int:
+    """Buckets for a rank table: the session's shuffle partitions, at least ``MIN_BUCKETS``."""
+    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "0"
+    return max(MIN_BUCKETS, int(parts))
+
+
+def bucket_edges(df: DataFrame, value: str, buckets: int | None = None) -> list[float]:
+    """Approximate quantile edges of ``value``: at most ``buckets - 1`` distinct finite doubles."""
+    buckets = default_buckets(df) if buckets is None else buckets
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10_000).alias("e")).first()
     edges = row["e"] if row is not None else None
-    return sorted(set(e for e in (edges or []) if e is not None))
+    return sorted(set(e for e in (edges or []) if e is not None and math.isfinite(e)))
 
 
-def _bucket_of(value: str, edges: Sequence[float]) -> Column:
-    if not edges:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(e)) for e in edges])
-    v = F.col(value).cast("double")
-    return F.size(F.filter(arr, lambda e: e < v))
+def _with_bucket(df: DataFrame, value: str, edges: Sequence[float], out: str = "_b") -> DataFrame:
+    """Adds ``out``: the bucket of ``value`` between sorted ``edges`` (binary search, JVM side).
+
+    Buckets follow Spark's ordering of doubles, NaN after every number, so a value's
+    bucket never decreases as the value grows.
+    """
+    inner = sorted(set(float(e) for e in edges if math.isfinite(e)))
+    if not inner:
+        return df.withColumn(out, F.lit(0))
+    splits = [-math.inf] + inner + [math.inf]
+    tmp = f"{out}__v"
+    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
+    res = b.transform(df.withColumn(tmp, F.col(value).cast("double")))
+    return res.drop(tmp).withColumn(out, F.col(out).cast("int"))
 
 
 def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None,
-                extra_aggs: Sequence[Column] = (), buckets: int = DEFAULT_BUCKETS,
+                extra_aggs: Sequence[Column] = (), buckets: int | None = None,
                 edges: Sequence[float] | None = None) -> tuple[DataFrame, DataFrame]:
     """Rank table of the non-NULL values of ``value`` within groups ``by``.
 
@@ -77,9 +97,8 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str |
     base = df.where(F.col(value).isNotNull())
     if edges is None:
         edges = bucket_edges(base, value, buckets)
-    counts = (base.groupBy(*keys, value)
-              .agg(F.sum(w).alias("_c"), *extra_aggs)
-              .withColumn("_b", _bucket_of(value, edges)))
+    counts = _with_bucket(base.groupBy(*keys, value).agg(F.sum(w).alias("_c"), *extra_aggs),
+                          value, edges)
     inner = Window.partitionBy(*keys, "_b").orderBy(value) \
         .rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_in", F.coalesce(F.sum("_c").over(inner), F.lit(0)))
@@ -127,7 +146,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
                .withColumn("_k", F.explode(F.array("_lo", "_hi")))
                .dropDuplicates(keys + ["prob", "_k"]))
     # Find the bucket that holds each target position (a lookup in the small bucket
-    # table, at most 64 buckets per group), then the value inside that bucket.
+    # table, a bounded number of buckets per group), then the value inside that bucket.
     if keys:
         tb = null_safe_join(targets, totals.select(*keys, "_b", "_off", "_bt"), keys)
     else:

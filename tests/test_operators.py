@@ -40,7 +40,7 @@ def test_percentile_rank_matches_pandas(spark):
             assert got[i] == pytest.approx(e)
 
 
-@pytest.mark.parametrize("edges", [None, [3.0, 7.5, 19.0, 33.0]])
+@pytest.mark.parametrize("edges", [None, [3.0, 7.5, 19.0, 33.0], [i * 0.13 for i in range(400)], []])
 def test_exact_percentiles_match_numpy(spark, edges):
     rows = _values_with_ties(600, seed=11)
     df = spark.createDataFrame(rows, "id long, g string, v double")
