@@ -186,3 +186,20 @@ def test_attach_row_and_shares(spark):
     shares = {(r["id"], r["g"]): r["s"] for r in with_share(df.dropDuplicates(), "v", "s", ["g"]).collect()}
     assert shares[(1, "a")] == 1.0 and shares[(2, "a")] is None and shares[(3, "b")] == 1.0
     assert shares[(4, None)] is None
+
+
+def test_percentiles_with_many_shuffle_partitions(spark):
+    rows = _values_with_ties(800, seed=5) + [(900 + i, "a", float(i) / 7) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        got = {(r["g"], r["prob"]): r["value"]
+               for r in exact_percentiles(df, "v", [0.05, 0.5, 0.95], ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    pdf = pd.DataFrame(rows, columns=["id", "g", "v"]).dropna(subset=["v"])
+    for g, part in pdf.groupby(pdf["g"].fillna("<null>")):
+        key = None if g == "<null>" else g
+        for p in (0.05, 0.5, 0.95):
+            assert got[(key, p)] == pytest.approx(np.percentile(part["v"].to_numpy(), 100 * p))
