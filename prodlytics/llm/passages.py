@@ -27,13 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodlytics.llm.bloom import SEGMENTS, BloomFilter, by_segment, seen_filter
+from prodlytics.llm.bloom import SEGMENTS, by_segment, seen_filter
 from prodlytics.llm.words import SLICE_BYTES, U64, Texts, slices, window_hashes
 from prodlytics.sources.tables import table_path
 
 WINDOW = 20
 BLOCK = WINDOW // 2
-FILTER_MEGABYTES = 64
+FILTER_MEGABYTES = 16
 NO_ID = np.iinfo(np.int64).min
 PLACES = "segment bigint, docs binary, starts binary, hashes binary"
 
@@ -185,15 +185,16 @@ def keep_first(texts: pa.Array, repeats: pa.Array) -> pa.Array:
                                       ["text", "n_words", "n_removed"])
 
 
-def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, filter_megabytes: int = FILTER_MEGABYTES) -> DataFrame:
     """``doc``, a struct of the columns of ``docs``, and ``kept``: ``text``, ``n_words``, ``n_removed``.
 
-    ``doc_id`` must be an integer.
+    ``doc_id`` must be an integer. The filters hold about ten million words of text per
+    megabyte well; beyond that, more windows are compared exactly.
     """
-    share = spark.sparkContext.broadcast  # two filters of fixed size
-    index: BloomFilter = seen_filter(block_index(docs), False, FILTER_MEGABYTES)
-    anchors: BloomFilter = seen_filter(block_hits(docs, share(index)), True, FILTER_MEGABYTES)
-    repeats = (repeated_windows(candidate_windows(docs, share(anchors)))
+    index = spark.sparkContext.broadcast(seen_filter(block_index(docs), False, filter_megabytes))  # of fixed size
+    anchors = spark.sparkContext.broadcast(seen_filter(block_hits(docs, index), True, filter_megabytes))
+    index.unpersist()
+    repeats = (repeated_windows(candidate_windows(docs, anchors))
                .groupBy(F.when(F.col("id") != NO_ID, F.col("id")).alias("id")).agg(F.collect_list("starts").alias("repeats")))
     remaining = F.arrow_udf(keep_first, "struct<text:string,n_words:bigint,n_removed:bigint>")
     return (docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
