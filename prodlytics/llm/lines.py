@@ -25,7 +25,7 @@ from prodlytics.llm.words import SPACES, U64
 from prodlytics.sources.sinks import materialize
 from prodlytics.sources.tables import table_path
 
-FILTER_MEGABYTES = 32
+FILTER_MEGABYTES = 8
 
 
 def line_digest(line: bytes, least: int) -> bytes | None:

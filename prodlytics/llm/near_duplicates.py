@@ -37,7 +37,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair at the threshold shares no band with probability 0.00005
 COORDINATES = BANDS * ROWS
-FILTER_MEGABYTES = 16
+FILTER_MEGABYTES = 4
 
 
 def elements(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +117,7 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of packed, sorted units."""
     out = []
     for a, b in zip(left, right):
-        a, b = np.frombuffer(a.as_buffer(), U64), np.frombuffer(b.as_buffer(), U64)
+        a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
         both = len(np.intersect1d(a, b, assume_unique=True))
         out.append(both / max(len(a) + len(b) - both, 1))
     return pa.array(out, pa.float64())
@@ -141,7 +141,7 @@ def packed_units(spark: SparkSession, docs: DataFrame, nodes: DataFrame) -> Data
                 text, units = elements(Texts(column.slice(a, b - a)))
                 parts = np.split(units, np.searchsorted(text, np.arange(1, b - a)))
                 yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in hit[a:b]], pa.binary()),
-                                                  pa.array([np.sort(p).tobytes() for p in parts], pa.binary())], ["node", "units"])
+                                                  pa.array([np.unique(p.astype(np.uint32)).tobytes() for p in parts], pa.binary())], ["node", "units"])
 
     return docs.select("text").mapInArrow(pack, "node binary, units binary").dropDuplicates(["node"]).join(nodes, "node", "left_semi")
 
@@ -157,8 +157,9 @@ def similar_texts(spark: SparkSession, docs: DataFrame, similarity: float = SIMI
 
     links = spark.createDataFrame([], "a binary, b binary")
     components = popular.select("node", F.col("node").alias("component"))
-    pivots, taken = members.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("node")), 1
-    leaders = pivots = done = materialize(spark, pivots, "pivots")
+    leaders = members.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("node"))
+    leaders = pivots = materialize(spark, leaders, "pivots")
+    taken = 1
     while True:
         state = members.join(components, "node")
         pairs = (state.join(pivots.join(components, "node").select("band", F.col("node").alias("pivot"), F.col("component").alias("of")), "band")
@@ -170,19 +171,17 @@ def similar_texts(spark: SparkSession, docs: DataFrame, similarity: float = SIMI
         found = connected_components(spark, links)
         components = materialize(spark, popular.select("node").join(found, "node", "left")
                                  .select("node", F.coalesce("component", "node").alias("component")), "components")
-        # Next pivots: texts outside the component of their bucket's leader that were no pivot yet.
+        # Pivots are done with their bucket. The next ones are texts outside its leader's component.
+        members = materialize(spark, members.join(pivots, ["band", "node"], "left_anti"), "band_members")
         of_leader = leaders.join(components, "node").select("band", F.col("component").alias("of"))
-        outside = (members.join(components, "node").join(of_leader, "band").filter("component <> of")
-                   .join(done, ["band", "node"], "left_anti").select("band", "node"))
-        outside = materialize(spark, outside, "texts_outside")
+        outside = materialize(spark, members.join(components, "node").join(of_leader, "band").filter("component <> of")
+                              .select("band", "node"), "texts_outside")
         taken *= 8
         waiting = outside.groupBy("band").agg(F.count("*").alias("n"))
         if waiting.isEmpty():
             return found
         turn = F.pmod(F.xxhash64("node", F.lit(taken)), F.ceil(F.col("n") / taken)) == 0
         pivots = materialize(spark, outside.join(waiting, "band").filter(turn).select("band", "node"), "pivots")
-        done = done.unionAll(pivots)
-
 
 def text_key() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
