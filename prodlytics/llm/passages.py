@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlytics.llm.bloom import SEGMENTS, by_segment, seen_filter
-from prodlytics.llm.words import SLICE_BYTES, U64, Texts, slices, window_hashes
+from prodlytics.llm.words import U64, Texts, slices, window_hashes
 from prodlytics.sources.tables import table_path
 
 WINDOW = 20
@@ -47,7 +47,7 @@ def blocks(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def block_index(docs: DataFrame) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column(0), 4 * SLICE_BYTES):
+            for a, b in slices(batch.column(0)):
                 texts = Texts(batch.column(0).slice(a, b - a))
                 hashes, whole = blocks(texts)
                 place = np.arange(len(hashes)) - np.repeat(texts.first[:-1], texts.n_words)[:len(hashes)]
@@ -59,7 +59,7 @@ def block_index(docs: DataFrame) -> DataFrame:
 def block_hits(docs: DataFrame, index) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column(0), 4 * SLICE_BYTES):
+            for a, b in slices(batch.column(0)):
                 hashes, whole = blocks(Texts(batch.column(0).slice(a, b - a)))
                 hashes = np.sort(hashes[whole])
                 hashes = hashes[index.value.test(hashes)]
@@ -95,7 +95,7 @@ def candidate_windows(docs: DataFrame, anchors) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = pc.fill_null(batch.column(0).cast(pa.int64()), NO_ID).to_numpy(zero_copy_only=False)
-            for a, b in slices(batch.column(1), 4 * SLICE_BYTES):
+            for a, b in slices(batch.column(1)):
                 texts = Texts(batch.column(1).slice(a, b - a))
                 hashes, whole = blocks(texts)
                 anchored = np.zeros(len(hashes) + 1, np.int64)
@@ -112,7 +112,7 @@ def candidate_windows(docs: DataFrame, anchors) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(search, PLACES)
 
 
-def repeated_windows(candidates: DataFrame, at_once: int = 2_000_000) -> DataFrame:
+def repeated_windows(candidates: DataFrame, at_once: int = 1_000_000) -> DataFrame:
     """``id`` and packed ``starts`` of the windows whose words occur earlier.
 
     Each task holds the earliest place of the hashes in its segments, and ``at_once`` more.
