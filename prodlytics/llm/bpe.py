@@ -36,8 +36,8 @@ PRETOKENS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # White space beyond the six characters that split words.
 WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-CACHED_PIECES = 600_000
-SLICE_BYTES = 1 << 23
+CACHED_PIECES = 400_000
+SLICE_BYTES = 1 << 22
 
 
 def printable_bytes() -> dict[str, int]:
