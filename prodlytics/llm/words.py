@@ -119,7 +119,7 @@ class Texts:
 
     def hash_ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte range, equal for equal bytes."""
-        size = 1 << max(21, int(len(self.data)).bit_length())
+        size = 1 << max(21, int(len(self.data) - 1).bit_length())
         up, down = _powers(size)
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, U64)
