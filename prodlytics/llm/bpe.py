@@ -19,6 +19,7 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -67,16 +68,21 @@ class ByteBpe:
             self.merges[vocab[left], vocab[right]] = rank, vocab[left + right]
         by_id = {i: b for b, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
         self.texts = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-        self.found = ahocorasick.Automaton()
-        for token, i in self.ids.items():
-            self.found.add_word(token.decode("latin-1"), (i, len(token)))
-        self.found.make_automaton()
         self.split_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.stays: dict[tuple[int, int], bool] = {}
         self.pieces: dict[bytes, bytes] = {}
         self.flat = np.frombuffer(b"".join(self.texts), np.uint8)
         self.lengths = np.array([len(t) for t in self.texts], np.int64)
 
+    @cached_property
+    def found(self) -> ahocorasick.Automaton:
+        """Finds every token that ends at each byte of a word, with its length."""
+        found = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            found.add_word(token.decode("latin-1"), (i, len(token)))
+        found.make_automaton()
+        return found
+
     def merge(self, data: bytes) -> list[int]:
         """Plain BPE: merge the adjacent pair of lowest rank until none is left."""
         ids = [self.ids[data[i:i + 1]] for i in range(len(data))]
@@ -164,6 +170,12 @@ class ByteBpe:
         return data.tobytes().decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def loaded(spec: str) -> ByteBpe:
+    """One vocabulary for each Python process; later tasks find its words encoded."""
+    return ByteBpe(spec)
+
+
 def spread(flat: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the runs ``which`` of ``flat``; also the end of each run, with a 0 in front."""
     starts = np.cumsum(lengths) - lengths
@@ -183,12 +195,12 @@ def bpe_functions(spark: SparkSession, tokenizer: str) -> tuple[Callable[[Column
         spec = spark.sparkContext.broadcast(f.read())  # one vocabulary file
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(spec.value)
+        bpe = loaded(spec.value)
         for column in texts:
             yield pa.array([p for a, b in slices(column, SLICE_BYTES) for p in bpe.encode(column.slice(a, b - a))], pa.binary())
 
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(spec.value)
+        bpe = loaded(spec.value)
         for column in ids:
             yield pa.array((bpe.decode(p.as_py() or b"") for p in column), pa.string())
 
