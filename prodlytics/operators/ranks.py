@@ -70,17 +70,11 @@ def _with_bucket(df: DataFrame, value: str, edges: Sequence[float], out: str = "
     """Adds ``out``: the bucket of ``value`` between sorted ``edges``.
 
     Buckets follow Spark's ordering of doubles, NaN after every number, so a value's
-    bucket never decreases as the value grows. Up to ``MIN_BUCKETS`` edges a scan of the
-    edge array stays in generated code; beyond that ML's ``Bucketizer`` binary search
-    keeps the cost per value logarithmic.
+    bucket never decreases as the value grows. ML's ``Bucketizer`` finds it by binary search.
     """
     inner = sorted(set(float(e) for e in edges if math.isfinite(e)))
     if not inner:
         return df.withColumn(out, F.lit(0))
-    if len(inner) <= MIN_BUCKETS:
-        arr = F.array(*[F.lit(e) for e in inner])
-        v = F.col(value).cast("double")
-        return df.withColumn(out, F.size(F.filter(arr, lambda e: e < v)))
     splits = [-math.inf] + inner + [math.inf]
     tmp = f"{out}__v"
     b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")

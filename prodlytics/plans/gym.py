@@ -117,8 +117,7 @@ def correlation_table(df: DataFrame, columns: Sequence[str], n_name: str = "n")
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
     tiny = 1e-12
-    ok = (n >= 2) & (va > tiny * F.greatest(F.col("saa"), F.lit(1.0))) & \
-        (vb > tiny * F.greatest(F.col("sbb"), F.lit(1.0)))
+    ok = (n >= 2) & (va > tiny * F.col("saa")) & (vb > tiny * F.col("sbb"))
     names = F.array(*[F.lit(c) for c in cols])
     return sums.select(F.element_at(names, F.col("i") + 1).alias("col_a"),
                        F.element_at(names, F.col("j") + 1).alias("col_b"),
@@ -316,15 +315,22 @@ def logistic_churn(spark: SparkSession, data_dir: str, test_fraction: float = 0.
 
 
 def forest_churn(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = 0,
-                 trees: int = 100, data: DataFrame | None = None) -> DataFrame:
-    """Held-out churn probabilities from a seeded random forest of deep trees."""
+                 trees: int = 100, data: DataFrame | None = None, max_rows: int = 200_000,
+                 max_bins: int = 64) -> DataFrame:
+    """Held-out churn probabilities from a seeded random forest of deep trees.
+
+    Full trees grow with the rows they are fitted on, so at most ``max_rows`` training rows,
+    chosen by a hash of the member, are used; all test rows are scored. The depth of 30 is
+    MLlib's own limit. ``max_bins`` is the number of split candidates per feature.
+    """
     if data is None:
         data, _, _ = _model_frame(spark, data_dir, test_fraction, seed)
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=30,
                                 minInstancesPerNode=1, featureSubsetStrategy="sqrt", bootstrap=True,
-                                maxBins=64, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024,
+                                maxBins=max_bins, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024,
                                 checkpointInterval=10)
-    return _predictions(rf.fit(data.where(F.col("part") == "train")), data.where(F.col("part") == "test"))
+    train = data.where(F.col("part") == "train").orderBy(F.xxhash64("member_id"), "member_id").limit(max_rows)
+    return _predictions(rf.fit(train), data.where(F.col("part") == "test"))
 
 
 def confusion_metrics(predictions: DataFrame, labels: DataFrame, model: str) -> DataFrame:

@@ -7,9 +7,7 @@ those date partitions (dynamic partition overwrite). Staging first matters: the
 partitions being overwritten are also read, so the new content must be written out
 before the overwrite starts. Running the same range twice leaves the same table.
 
-Parquet has no row delete, so a date whose rows all disappear (nothing kept outside
-the range and nothing recomputed) keeps its stored rows; recomputing a range over the
-same or a grown log never produces that case.
+A date that is left without rows is overwritten by an empty partition.
 """
 
 from __future__ import annotations
@@ -40,6 +38,7 @@ def replace_range(spark: SparkSession, new_rows: DataFrame, path: str, start, en
     lo, hi = utc_timestamp(start), utc_timestamp(end)
     new = new_rows.withColumn(PARTITION, utc_date("dt"))
     cols = new.columns
+    touched = None
     if _exists(spark, path):
         old = spark.read.parquet(path)
         dates = new.select(PARTITION).distinct()
@@ -53,6 +52,13 @@ def replace_range(spark: SparkSession, new_rows: DataFrame, path: str, start, en
         content = new
     stage = run_dir(spark, "rollup_stage")
     content.write.mode("overwrite").partitionBy(PARTITION).parquet(stage)
-    staged = spark.read.parquet(stage).select(*cols)
+    staged = spark.read.schema(content.schema).parquet(stage).select(*cols)
+    filled = staged.select(PARTITION).distinct()
+    if touched is not None:
+        emptied = [r[0] for r in touched.join(filled, PARTITION, "left_anti").collect()]
+    else:  # a new table without rows still needs its columns
+        emptied = [str(start)[:10]] if filled.isEmpty() else []
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
+    for date in emptied:  # at most one per date of the range
+        staged.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{path}/{PARTITION}={date}")

@@ -30,12 +30,16 @@ from pyspark.sql.utils import AnalysisException
 
 from prodlytics.functions.timeparts import minute_timestamp, utc_date_ms
 from prodlytics.plans.feed import engagement_cells, long_rollups, visit_cells
-from prodlytics.sources.tables import schema_of
+from prodlytics.sources.tables import schema_of, table_path
 
 FEED_COLUMNS = ["event_id", "ts", "user_id", "event", "item_topic", "source_topic", "age_segment",
                 "received_ms"]
 
 
+# Files a micro-batch reads at most, which bounds its rows and the open minutes in the state.
+FILES_PER_BATCH = 64
+
+
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                      pattern: str | None = None) -> DataFrame:
     """The feed log as a stream of the Parquet files in folder ``source``, oldest first.
@@ -154,21 +158,18 @@ def stream_rollups(spark: SparkSession, source: str, store: str, checkpoint: str
             marks[name] = q
             continue
         q.awaitTermination()
-        marks[name] = _watermark_ms(q)
+        marks[name] = _watermark_ms(spark, f"{checkpoint}/{name}")
     return marks
 
 
-def _watermark_ms(query) -> int | None:
-    """The watermark the query reached (from its last progress report)."""
-    import datetime
-    for p in reversed(query.recentProgress or []):
-        wm = (p.get("eventTime") or {}).get("watermark") if isinstance(p, dict) else None
-        if wm is None and hasattr(p, "eventTime"):
-            wm = (p.eventTime or {}).get("watermark")
-        if wm:
-            t = datetime.datetime.strptime(wm.replace("Z", "+0000"), "%Y-%m-%dT%H:%M:%S.%f%z")
-            return int(t.timestamp() * 1000)
-    return None
+def _watermark_ms(spark: SparkSession, checkpoint: str) -> int | None:
+    """The watermark up to which a stream has emitted its cells, from its checkpoint.
+
+    The checkpoint knows it also when the last run found no new data.
+    """
+    mark = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
+    logged = spark.read.text(f"{checkpoint}/offsets").where(F.col("value").contains("batchWatermarkMs"))
+    return logged.agg(F.max(mark)).first()[0] or None
 
 
 def close_open_minutes(spark: SparkSession, source: str, store: str, watermarks: dict,
@@ -199,25 +200,27 @@ def read_stream_rollups(spark: SparkSession, store: str) -> DataFrame:
 # ---------------------------------------------------------------- whole-log runs
 
 def feed_log_stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the feed log below ``data_dir`` into an event table and return the table."""
     from prodlytics.session import run_dir
     base = run_dir(spark, "feed_ingest")
     target = target or f"{base}/events"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    ingest_feed_stream(spark, data_dir, target, checkpoint, pattern="feed_log.parquet")
+    ingest_feed_stream(spark, table_path(data_dir, "feed_log"), target, checkpoint, max_files_per_trigger)
     return read_ingested(spark, target)
 
 
 def feed_rollup_stream(spark: SparkSession, data_dir: str, store: str | None = None,
-                       checkpoint: str | None = None, lateness_minutes: int = 10) -> DataFrame:
+                       checkpoint: str | None = None, lateness_minutes: int = 10,
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the feed log into both rollups, close the remaining minutes, return the rollups."""
     from prodlytics.session import run_dir
     base = run_dir(spark, "feed_rollup_stream")
     store = store or f"{base}/rollups"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    marks = stream_rollups(spark, data_dir, store, checkpoint, lateness_minutes, pattern="feed_log.parquet")
-    close_open_minutes(spark, data_dir, store, marks, pattern="feed_log.parquet")
+    source = table_path(data_dir, "feed_log")
+    marks = stream_rollups(spark, source, store, checkpoint, lateness_minutes, max_files_per_trigger)
+    close_open_minutes(spark, source, store, marks)
     return read_stream_rollups(spark, store)
 
 

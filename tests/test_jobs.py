@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from prodlytics.plans import feed, gym
 from prodlytics.sources.html_tables import extract_tables
+from prodlytics.sources.rollup_store import replace_range
 from prodlytics.streaming import feed_stream as fs
 
 
@@ -119,6 +120,37 @@ def test_rollup_stream_restart_matches_batch_within_lateness(spark, sf0001):
     assert same >= 0.9 * len(exact)
 
 
+def test_rollup_stream_reads_a_folder_and_reruns_leave_the_same_rows(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(base, "feed_log.parquet")
+    os.makedirs(folder)
+    _arrival_files(folder, sf0001, 3)
+    runs = [sorted(map(str, fs.feed_rollup_stream(spark, base, f"{base}/store", f"{base}/ckpt").collect())) for _ in range(3)]
+    assert runs[0] and runs[0] == runs[1] == runs[2]
+    keys = [tuple(r)[:-1] for r in fs.read_stream_rollups(spark, f"{base}/store").collect()]
+    assert len(keys) == len(set(keys))
+    events = fs.feed_log_stream_ingest(spark, base)
+    assert events.count() == fs.read_feed_batch(spark, folder).select("event_id").distinct().count()
+
+
+def test_refresh_drops_days_that_left_the_log(spark):
+    # Made-up rollup cells of two days.
+    cells = spark.createDataFrame([("a", "2024-01-01 10:00:00"), ("a", "2024-01-02 10:00:00")], "item string, dt string") \
+        .withColumn("dt", F.col("dt").cast("timestamp"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/cells"
+    span = "2024-01-01 00:00:00", "2024-01-02 23:59:00"
+    replace_range(spark, cells.limit(0), path, *span)
+    assert spark.read.parquet(path).count() == 0
+    replace_range(spark, cells, path, *span)
+    replace_range(spark, cells.where("dt < '2024-01-02'"), path, *span)
+    assert [str(r["dt"]) for r in spark.read.parquet(path).collect()] == ["2024-01-01 10:00:00"]
+
+
+def test_inline_tags_do_not_split_words(spark):
+    pages = spark.createDataFrame([(1, "<table><tr><td>foo<b>bar</b>baz</td></tr></table>")], "page_id long, html string")
+    assert [r["value"] for r in extract_tables(pages).collect()] == ["foobarbaz"]
+
+
 # ---------------------------------------------------------------- models and segments
 
 def test_split_is_stable_under_repartitioning(spark, sf001):
