@@ -37,7 +37,7 @@ PRETOKENS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # White space beyond the six characters that split words.
 WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 SLICE_BYTES = 1 << 22
 
 
@@ -186,31 +186,26 @@ def spread(flat: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> tuple[np
     return flat[index], ends
 
 
-def bpe_functions(spark: SparkSession, tokenizer: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Column functions (encode, decode) for the tokenizer file at a path the caller can read.
+def bpe_round_trip(spark: SparkSession, tokenizer: str) -> Callable[[Column], Column]:
+    """A column function from a text to its packed ``ids`` and the text ``decoded`` from them.
 
-    ``encode`` turns a text into packed ids, ``decode`` turns packed ids into text.
+    ``tokenizer`` is the path of a vocabulary file that the caller can read.
     """
     with open(tokenizer, encoding="utf-8") as f:
         spec = spark.sparkContext.broadcast(f.read())  # one vocabulary file
 
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def convert(column: pa.Array) -> pa.Array:
         bpe = loaded(spec.value)
-        for column in texts:
-            yield pa.array([p for a, b in slices(column, SLICE_BYTES) for p in bpe.encode(column.slice(a, b - a))], pa.binary())
+        ids = [p for a, b in slices(column, SLICE_BYTES) for p in bpe.encode(column.slice(a, b - a))]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())],
+                                          ["ids", "decoded"])
 
-    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = loaded(spec.value)
-        for column in ids:
-            yield pa.array((bpe.decode(p.as_py() or b"") for p in column), pa.string())
-
-    return F.arrow_udf(encode, "binary"), F.arrow_udf(decode, "string")
+    return F.arrow_udf(convert, "struct<ids:binary,decoded:string>")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, packed ``ids`` and their ``decoded`` text for every row of ``docs``."""
-    encode, decode = bpe_functions(spark, tokenizer)
-    return docs.select("doc_id", encode(F.col("text")).alias("ids")).withColumn("decoded", decode(F.col("ids")))
+    return docs.select("doc_id", bpe_round_trip(spark, tokenizer)(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
 
 
 def token_digests(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
