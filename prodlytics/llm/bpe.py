@@ -38,7 +38,8 @@ PRETOKENS = regex.compile(
 # White space beyond the six characters that split words.
 WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 CACHED_PIECES = 200_000
-SLICE_BYTES = 1 << 22
+CACHED_PAIRS = 1_000_000
+SLICE_BYTES = 1 << 21
 
 
 def printable_bytes() -> dict[str, int]:
@@ -100,6 +101,8 @@ class ByteBpe:
         if known is None:
             pair = [right] if left < 0 else [left, right]
             known = self.merge(b"".join(self.texts[i] for i in pair)) == pair
+            if len(self.stays) >= CACHED_PAIRS:
+                self.stays.clear()
             self.stays[left, right] = known
         return known
 
