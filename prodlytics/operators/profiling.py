@@ -84,7 +84,7 @@ def describe_discrete(df: DataFrame) -> DataFrame:
     Covers string and timestamp columns; timestamps also get first and last and are
     rendered as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC.
     """
-    parts = []
+    parts, covered = [], []
     for f in df.schema.fields:
         if isinstance(f.dataType, StringType):
             text, ts = F.col(f.name), F.lit(None).cast("timestamp")
@@ -94,6 +94,7 @@ def describe_discrete(df: DataFrame) -> DataFrame:
             ts = col
         else:
             continue
+        covered.append(f.name)
         parts.append(F.struct(F.lit(f.name).alias("column"), text.alias("text"), ts.alias("ts")))
     long = df.select(F.explode(F.array(*parts)).alias("r")).select("r.*").where("text IS NOT NULL")
     freq = long.groupBy("column", "text").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("ts"))
@@ -102,9 +103,12 @@ def describe_discrete(df: DataFrame) -> DataFrame:
         F.sum("n").alias("count"), F.count(F.lit(1)).alias("distinct"),
         F.min(F.struct((-F.col("n")).alias("k"), F.col("text").alias("t"))).alias("top"),
         F.min("ts").alias("first"), F.max("ts").alias("last"))
-    return summary.select("column", F.col("count").cast("long").alias("count"),
-                          F.col("distinct").cast("long").alias("distinct"),
-                          F.col("top.t").alias("top"), (-F.col("top.k")).cast("long").alias("freq"),
+    # Columns without any value keep their row.
+    names = df.sparkSession.createDataFrame([(c,) for c in covered], "column string")
+    summary = names.join(summary, "column", "left")
+    return summary.select("column", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+                          F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
+                          F.col("top.t").alias("top"), F.coalesce(-F.col("top.k"), F.lit(0)).cast("long").alias("freq"),
                           "first", "last")
 
 

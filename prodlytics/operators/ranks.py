@@ -22,9 +22,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from prodlytics.sources.sinks import materialize
+
 # Fewest value buckets of a rank table; more are used when the session has more
 # shuffle partitions.
 MIN_BUCKETS = 64
@@ -113,6 +115,21 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str |
     return ranks, totals
 
 
+def row_ranks(spark: SparkSession, df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Adds ``out``: the position of each row in ``order``, from 1 without gaps.
+
+    Rows are dealt into ranges of the order and numbered within each range, so no task sorts
+    the whole table. ``order`` must tell all rows apart.
+    """
+    dealt = materialize(spark, df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "row_ranks")
+    sizes = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (dealt.join(F.broadcast(offsets), "_range").withColumn(out, (place + F.col("_before")).cast("int"))
+            .drop("_range", "_before"))
+
+
 def percentile_rank(df: DataFrame, value: str, by: Sequence[str] = (),
                     out: str = "pct_rank") -> DataFrame:
     """Adds ``out`` = mean 1-based rank of ties / non-NULL rows of the group.

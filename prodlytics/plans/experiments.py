@@ -235,13 +235,18 @@ def checkout_audience(spark: SparkSession, data_dir: str, region: str = "EU",
     return m.select("user_id", "arm", "first_date", "region", reason.alias("reason"))
 
 
-def checkout_step_tests(spark: SparkSession, data_dir: str, window_days: int = 14) -> DataFrame:
-    """Step conversion z-tests between checkout arms A and B within the audience."""
-    aud = checkout_audience(spark, data_dir).where(F.col("reason").isNull())
+def events_after_sign_up(spark: SparkSession, data_dir: str, members: DataFrame, window_days: int = 14) -> DataFrame:
+    """Clean events of ``members`` in the first ``window_days`` days after their ``first_date``."""
     ev = good_events(spark, data_dir).select("user_id", "event_date", "event_name")
-    ev = ev.join(aud.select("user_id", "arm", "first_date"), "user_id").where(
+    return ev.join(members.select("user_id", "arm", "first_date"), "user_id").where(
         (F.col("event_date") >= F.col("first_date")) &
         (F.col("event_date") <= F.date_add("first_date", window_days)))
+
+
+def checkout_step_tests(spark: SparkSession, data_dir: str, window_days: int = 14) -> DataFrame:
+    """Step conversion z-tests between checkout arms A and B within the audience."""
+    aud = checkout_audience(spark, data_dir).where(F.col("reason").isNull())
+    ev = events_after_sign_up(spark, data_dir, aud, window_days)
     flags = user_flags(ev, AUDIT_STEPS).join(aud.select("user_id", "arm"), "user_id")
     per_arm = flags.groupBy("arm").agg(F.count(F.lit(1)).alias("trials"),
                                        *[F.count_if(F.col(f"did_{s}")).alias(f"s_{s}")
@@ -264,8 +269,9 @@ def checkout_test_audit_job(spark: SparkSession, data_dir: str, output: str | No
     """Write exclusions with reasons, audience share and arm balance; return the step tests."""
     target = output or run_dir(spark, "checkout_test_audit")
     aud = checkout_audience(spark, data_dir)
-    active = good_events(spark, data_dir).select("user_id").distinct()
-    no_events = aud.where(F.col("reason").isNull()).join(active, "user_id", "left_anti") \
+    members = aud.where(F.col("reason").isNull())
+    active = events_after_sign_up(spark, data_dir, members).select("user_id").distinct()
+    no_events = members.join(active, "user_id", "left_anti") \
         .withColumn("reason", F.lit("no events"))
     write_table(aud.where(F.col("reason").isNotNull()).unionByName(no_events), f"{target}/excluded")
     write_table(audience_share(spark, data_dir), f"{target}/audience_share")

@@ -40,6 +40,14 @@ SCHEMAS: dict[str, str] = {
                 "l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
                 "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz",
     "supplier": "s_suppkey bigint, s_name string, s_nationkey int, s_acctbal double",
+    "borrowers": "borrower_id bigint, children int, days_employed double, age int, education string, "
+                 "family_status string, gender string, income_type string, debt int, total_income double, "
+                 "purpose string",
+    "lexicon": "word string, lemma string",
+    "game_sales": "game_id bigint, name string, platform string, release_year int, genre string, "
+                  "na_sales double, eu_sales double, jp_sales double, other_sales double, critic_score int, "
+                  "user_score string, rating string",
+    "venues": "venue_id bigint, name string, is_chain boolean, venue_type string, address string, seats int",
     "pages": "page_id bigint, url string, html string",
 }
 

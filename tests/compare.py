@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["feed_log", "app_events", "new_users", "test_members", "visits", "purchases", "ad_costs",
           "subscribers", "usage_log", "plans", "gym_members", "listings", "part", "lineitem", "supplier",
-          "pages"]
+          "pages", "borrowers", "lexicon", "game_sales", "venues"]
 
 
 # Spark SQL type names and the DuckDB type of the same values.
