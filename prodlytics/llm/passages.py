@@ -113,56 +113,61 @@ def candidate_windows(docs: DataFrame, anchors) -> DataFrame:
 
 
 def repeated_windows(candidates: DataFrame, at_once: int = 1_000_000) -> DataFrame:
-    """``id`` and packed ``starts`` of the windows whose words occur earlier.
+    """Packed places of the windows whose words occur earlier, in segments of ``doc_id``.
 
     Each task holds the earliest place of the hashes in its segments, and ``at_once`` more.
     """
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def by_document(docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-            order = np.argsort(docs, kind="stable")
-            found, cuts = np.unique(docs[order], return_index=True)
-            packed = [p.tobytes() for p in np.split(starts[order], cuts[1:])] if len(found) else []
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(packed, pa.binary())], ["id", "starts"])
-
-        kinds = (U64, np.int64, np.int32)
-        known = [np.zeros(0, k) for k in kinds]
-        known_later: list[tuple[np.ndarray, np.ndarray]] = []
+        known = [np.zeros(0, k) for k in (U64, np.int64, np.int32)]
         waiting: list[tuple[np.ndarray, ...]] = []
-        n = n_later = 0
+        n = 0
 
         def merge() -> pa.RecordBatch:
             nonlocal known, waiting, n
             known = [np.concatenate([k, *(w[i] for w in waiting)]) for i, k in enumerate(known)]
             first, later = first_places(*known)
-            out = by_document(known[1][later], known[2][later])
+            docs, starts = known[1][later], known[2][later]
             known, waiting, n = [k[first] for k in known], [], 0
-            return out
-
-        def flush() -> pa.RecordBatch:
-            nonlocal known_later, n_later
-            out = by_document(*(np.concatenate(x) for x in zip(*known_later)))
-            known_later, n_later = [], 0
-            return out
+            return places(docs % SEGMENTS, docs, starts, None)
 
         for batch in batches:
-            for docs, starts, hashes in zip(*batch.columns[1:]):
-                docs, starts = np.frombuffer(docs.as_buffer(), np.int64), np.frombuffer(starts.as_buffer(), np.int32)
-                if hashes.is_valid:
-                    waiting.append((np.frombuffer(hashes.as_buffer(), U64), docs, starts))
-                    n += len(docs)
-                else:
-                    known_later.append((docs, starts))
-                    n_later += len(docs)
+            yield batch.filter(pc.is_null(batch.column(3)))  # known to repeat
+            for docs, starts, hashes in zip(*batch.filter(pc.is_valid(batch.column(3))).columns[1:]):
+                waiting.append(tuple(np.frombuffer(x.as_buffer(), k) for x, k in ((hashes, U64), (docs, np.int64), (starts, np.int32))))
+                n += len(waiting[-1][0])
                 if n >= max(at_once, len(known[0]) // 2):
                     yield merge()
-                if n_later >= at_once:
-                    yield flush()
         if waiting:
             yield merge()
-        if known_later:
+
+    return candidates.repartition("segment").mapInArrow(settle, PLACES)
+
+
+def by_document(repeats: DataFrame, at_once: int = 4_000_000) -> DataFrame:
+    """``id`` and packed ``starts``; a document has one row for each ``at_once`` places of its task."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        n = 0
+
+        def flush() -> pa.RecordBatch:
+            nonlocal waiting, n
+            docs, starts = (np.concatenate(x) for x in zip(*waiting))
+            order = np.argsort(docs, kind="stable")
+            found, cuts = np.unique(docs[order], return_index=True)
+            packed = [p.tobytes() for p in np.split(starts[order], cuts[1:])] if len(found) else []
+            waiting, n = [], 0
+            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(packed, pa.binary())], ["id", "starts"])
+
+        for batch in batches:
+            for docs, starts in zip(*batch.columns[1:3]):
+                waiting.append((np.frombuffer(docs.as_buffer(), np.int64), np.frombuffer(starts.as_buffer(), np.int32)))
+                n += len(waiting[-1][0])
+                if n >= at_once:
+                    yield flush()
+        if waiting:
             yield flush()
 
-    return candidates.repartition("segment").mapInArrow(settle, "id bigint, starts binary")
+    return repeats.repartition("segment").mapInArrow(gather, "id bigint, starts binary")
 
 
 def keep_first(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -194,7 +199,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, filter_megabyte
     index = spark.sparkContext.broadcast(seen_filter(block_index(docs), False, filter_megabytes))  # of fixed size
     anchors = spark.sparkContext.broadcast(seen_filter(block_hits(docs, index), True, filter_megabytes))
     index.unpersist()
-    repeats = (repeated_windows(candidate_windows(docs, anchors))
+    repeats = (by_document(repeated_windows(candidate_windows(docs, anchors)))
                .groupBy(F.when(F.col("id") != NO_ID, F.col("id")).alias("id")).agg(F.collect_list("starts").alias("repeats")))
     remaining = F.arrow_udf(keep_first, "struct<text:string,n_words:bigint,n_removed:bigint>")
     return (docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
