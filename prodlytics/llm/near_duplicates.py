@@ -149,7 +149,10 @@ def packed_units(spark: SparkSession, docs: DataFrame, nodes: DataFrame) -> Data
 def similar_texts(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node, component`` for every text (by MD5) that is similar to another text."""
     bands = materialize(spark, docs.select("text").mapInArrow(text_bands, "node binary, band bigint").distinct(), "text_bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("company")).filter("company > 1")
+    # A pair of similar texts shares several bands: buckets of the same texts count once.
+    members_key = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"key{i}") for i in range(2)]
+    shared = (bands.groupBy("band").agg(F.count("*").alias("company"), *members_key).filter("company > 1")
+              .groupBy("company", "key0", "key1").agg(F.min("band").alias("band")).select("band", "company"))
     members = materialize(spark, bands.join(shared, "band"), "band_members")
     popular = members.groupBy("node").agg(F.sum("company").alias("company"))
     members = materialize(spark, members.drop("company").join(popular, "node"), "band_members")
@@ -183,6 +186,7 @@ def similar_texts(spark: SparkSession, docs: DataFrame, similarity: float = SIMI
         turn = F.pmod(F.xxhash64("node", F.lit(taken)), F.ceil(F.col("n") / taken)) == 0
         pivots = materialize(spark, outside.join(waiting, "band").filter(turn).select("band", "node"), "pivots")
 
+
 def text_key() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
 
