@@ -5,12 +5,11 @@ points of every element's region, weight by time; the earliest dart that lands o
 each coordinate of its signature. Two texts agree in a coordinate with the probability of their
 weighted Jaccard similarity, and only few darts have to be looked at.
 
-Coordinates are joined in bands. Texts that share a band are compared exactly: in each bucket
-the text with the most company is the pivot and is compared with all others; texts that stay
-outside the pivot's component then become pivots themselves, until no pair of texts from
-different components is left uncompared. So no link between components is lost, while a large
-group of copies costs one comparison per copy and not one per pair. All comparisons are joins,
-so a large bucket is spread over many tasks.
+Coordinates are joined in bands. Texts that share a band are compared exactly, in two steps. In
+each bucket the text with the most company leads and is compared with all others, which costs
+one comparison per copy and not one per pair. Texts that stay outside the leader's component are
+then compared with their whole bucket, block by block. So no link between components is lost,
+and a large bucket is spread over many tasks.
 
 Equal texts are in one class, whatever they are; null counts as empty. Texts with one to four
 words count as a single element and equal only texts with the same words.
@@ -38,6 +37,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair at the threshold shares no band with probability 0.00005
 COORDINATES = BANDS * ROWS
 FILTER_MEGABYTES = 4
+BLOCK_BYTES = 1 << 20
 
 
 def elements(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +146,64 @@ def packed_units(spark: SparkSession, docs: DataFrame, nodes: DataFrame) -> Data
     return docs.select("text").mapInArrow(pack, "node binary, units binary").dropDuplicates(["node"]).join(nodes, "node", "left_semi")
 
 
+def similar_across(left: pa.Array, right: pa.Array, similarity: float) -> list[dict]:
+    """Links that connect all similar texts of two blocks, at most one for each text."""
+    sides = []
+    for block in (left, right):
+        packed = [u.as_buffer() for u in block.field("units")]
+        sizes = np.array([len(u) // 4 for u in packed])
+        sides.append((np.frombuffer(b"".join(packed), np.uint32), np.repeat(np.arange(len(block)), sizes), sizes,
+                      np.frombuffer(b"".join(block.field("component").to_pylist()), "S16")))
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    both = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(shared), 1024):
+        part, held = shared[at:at + 1024], []
+        for units, text, sizes, _ in sides:
+            place = np.minimum(np.searchsorted(part, units), len(part) - 1)
+            hit = part[place] == units
+            held.append(np.zeros((len(sizes), len(part)), np.float32))
+            held[-1][text[hit], place[hit]] = 1
+        both += held[0] @ held[1].T
+    either = sides[0][2][:, None] + sides[1][2] - both.astype(float)
+    similar = (both >= similarity * either) & (sides[0][3][:, None] != sides[1][3])
+    links, new_left, new_right = [], np.ones(len(left), bool), np.ones(len(right), bool)
+    for first in np.flatnonzero(similar.any(1)).tolist():
+        reached = [first] if new_left[first] else []
+        new_left[first] = False
+        while reached:
+            i = reached.pop()
+            for j in np.flatnonzero(similar[i] & new_right).tolist():
+                new_right[j] = False
+                more = np.flatnonzero(similar[:, j] & new_left).tolist()
+                new_left[more] = False
+                links += [(k, j) for k in [i, *more]]
+                reached += more
+    names = [block.field("node").to_pylist() for block in (left, right)]
+    return [{"a": names[0][i], "b": names[1][j]} for i, j in links]
+
+
+def links_of_blocks(members: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+    """Links of the texts ``outside`` their leader's component to any text of the same bucket.
+
+    Buckets are cut into blocks of about ``BLOCK_BYTES``; two blocks are compared at a time, so
+    neither a whole bucket nor its pairs are ever in one place.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [x for left, right in zip(*batch.columns) for x in similar_across(left.values, right.values, similarity)]
+            yield pa.RecordBatch.from_pylist(links, pa.schema({"a": pa.binary(), "b": pa.binary()}))
+
+    searched = members.join(members.filter("outside").select("band").distinct(), "band", "left_semi").join(units, "node")
+    blocks = searched.select("band", "outside", F.struct("node", "component", "units").alias("text"), F.octet_length("units").alias("bytes"))
+    amount = members.join(units.select("node", F.octet_length("units").alias("bytes")), "node").groupBy("band").agg(
+        F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("n_blocks"))
+    blocks = (blocks.join(amount, "band").groupBy("band", "outside", F.pmod(F.xxhash64("text.node"), F.greatest("n_blocks", F.lit(1))).alias("block"))
+              .agg(F.collect_list("text").alias("texts")))
+    left = blocks.filter("outside").select("band", F.col("texts").alias("left"))
+    right = blocks.select("band", F.col("texts").alias("right"))
+    return left.join(right, "band").select("left", "right").mapInArrow(compare, "a binary, b binary")
+
+
 def similar_texts(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node, component`` for every text (by MD5) that is similar to another text."""
     bands = materialize(spark, docs.select("text").mapInArrow(text_bands, "node binary, band bigint").distinct(), "text_bands")
@@ -158,33 +216,21 @@ def similar_texts(spark: SparkSession, docs: DataFrame, similarity: float = SIMI
     members = materialize(spark, members.drop("company").join(popular, "node"), "band_members")
     units = materialize(spark, packed_units(spark, docs, popular.select("node")), "text_units")
 
-    links = spark.createDataFrame([], "a binary, b binary")
-    components = popular.select("node", F.col("node").alias("component"))
-    leaders = members.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("node"))
-    leaders = pivots = materialize(spark, leaders, "pivots")
-    taken = 1
-    while True:
-        state = members.join(components, "node")
-        pairs = (state.join(pivots.join(components, "node").select("band", F.col("node").alias("pivot"), F.col("component").alias("of")), "band")
-                 .filter("component <> of").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
-        likeness = F.arrow_udf(overlap, "double")(F.col("left"), F.col("right"))
-        compared = (pairs.join(units.select(F.col("node").alias("a"), F.col("units").alias("left")), "a")
-                    .join(units.select(F.col("node").alias("b"), F.col("units").alias("right")), "b"))
-        links = materialize(spark, links.unionAll(compared.filter(likeness >= similarity).select("a", "b")), "similar_pairs")
-        found = connected_components(spark, links)
-        components = materialize(spark, popular.select("node").join(found, "node", "left")
-                                 .select("node", F.coalesce("component", "node").alias("component")), "components")
-        # Pivots are done with their bucket. The next ones are texts outside its leader's component.
-        members = materialize(spark, members.join(pivots, ["band", "node"], "left_anti"), "band_members")
-        of_leader = leaders.join(components, "node").select("band", F.col("component").alias("of"))
-        outside = materialize(spark, members.join(components, "node").join(of_leader, "band").filter("component <> of")
-                              .select("band", "node"), "texts_outside")
-        taken *= 8
-        waiting = outside.groupBy("band").agg(F.count("*").alias("n"))
-        if waiting.isEmpty():
-            return found
-        turn = F.pmod(F.xxhash64("node", F.lit(taken)), F.ceil(F.col("n") / taken)) == 0
-        pivots = materialize(spark, outside.join(waiting, "band").filter(turn).select("band", "node"), "pivots")
+    leaders = materialize(spark, members.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("leader")), "leaders")
+    pairs = (members.join(leaders, "band").filter("node <> leader")
+             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+    likeness = F.arrow_udf(overlap, "double")(F.col("left"), F.col("right"))
+    compared = (pairs.join(units.select(F.col("node").alias("a"), F.col("units").alias("left")), "a")
+                .join(units.select(F.col("node").alias("b"), F.col("units").alias("right")), "b"))
+    links = materialize(spark, compared.filter(likeness >= similarity).select("a", "b"), "similar_pairs")
+    components = materialize(spark, popular.select("node").join(connected_components(spark, links), "node", "left")
+                             .select("node", F.coalesce("component", "node").alias("component")), "components")
+
+    of_leader = leaders.join(components, F.col("leader") == F.col("node")).select("band", F.col("component").alias("of"))
+    placed = materialize(spark, members.join(components, "node").join(of_leader, "band")
+                         .select("band", "node", "component", (F.col("component") != F.col("of")).alias("outside")), "band_members")
+    rest = links_of_blocks(placed, units, similarity)
+    return connected_components(spark, materialize(spark, links.unionAll(rest), "similar_pairs"))
 
 
 def text_key() -> Column:
