@@ -85,6 +85,46 @@ def test_near_duplicates(spark, docs, no_docs):
     assert near_duplicates.duplicate_classes(spark, no_docs).count() == 0
 
 
+def test_near_duplicate_classes_match_exhaustive_search(spark):
+    """Copies with a few to many changed words: many pairs lie just above or below the threshold."""
+    rng = random.Random(11)
+    texts = []
+    for i in range(90):
+        words = [f"b{i % 2}_{k}" for k in range(150)]
+        for k in rng.sample(range(150), rng.randrange(1, 6)):
+            words[k] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    runs = [set(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j]) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    found = near_duplicates.duplicate_classes(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == dict(enumerate(expected))
+    assert 2 < len(set(expected)) < len(texts)
+
+
+def test_links_between_blocks_connect_all_similar_texts():
+    rng = np.random.default_rng(5)
+    texts = [np.unique(np.append(np.arange(40), rng.integers(100, 10**6, rng.integers(0, 14)))).astype(np.uint32) for _ in range(30)]
+    block = pa.array([{"node": bytes([i]) * 16, "component": bytes([i]) * 16, "units": t.tobytes()} for i, t in enumerate(texts)],
+                     pa.struct({"node": pa.binary(), "component": pa.binary(), "units": pa.binary()}))
+
+    def classes(links):
+        group = list(range(len(texts)))
+        for i, j in links:
+            group = [group[i] if c == group[j] else c for c in group]
+        return {frozenset(k for k, c in enumerate(group) if c == g) for g in group}
+
+    links = [(x["a"][0], x["b"][0]) for x in near_duplicates.similar_across(block, block, 0.8)]
+    every = [(i, j) for i, a in enumerate(texts) for j, b in enumerate(texts[:i])
+             if len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b))]
+    assert set(links) <= {(i, j) for pair in every for i, j in (pair, pair[::-1])}
+    assert classes(links) == classes(every) and len(links) < 2 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a int, b int")
     found = {r["node"]: r["component"] for r in connected_components(spark, links).collect()}
