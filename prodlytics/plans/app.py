@@ -142,10 +142,11 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cohort").alias("cohort_week"), "age", "users", "cohort_users", "retention")
 
 
-def _selected_events(spark, data_dir, events=None, sources=None, start=None, end=None) -> DataFrame:
-    ev = good_events(spark, data_dir)
-    nu = load(spark, data_dir, "new_users").select("user_id", "source")
-    ev = ev.join(nu, "user_id", "left").withColumn("day", utc_date("event_time"))
+def _selected_events(spark, data_dir, events=None, sources=None, start=None, end=None,
+                     with_source=False) -> DataFrame:
+    ev = good_events(spark, data_dir).withColumn("day", utc_date("event_time"))
+    if sources or with_source:
+        ev = ev.join(load(spark, data_dir, "new_users").select("user_id", "source"), "user_id", "left")
     if events:
         ev = ev.where(F.col("event_name").isin(list(events)))
     if sources:
@@ -163,7 +164,7 @@ def daily_activity(spark: SparkSession, data_dir: str, dim: str = "event_name",
     """Daily events and distinct users per value of ``dim`` (event name or source)."""
     if dim not in ("event_name", "source"):
         raise ValueError("dim must be event_name or source")
-    ev = _selected_events(spark, data_dir, events, sources, start, end)
+    ev = _selected_events(spark, data_dir, events, sources, start, end, with_source=dim == "source")
     return ev.groupBy("day", F.col(dim).alias("dim_value")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
 
