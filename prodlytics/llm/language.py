@@ -63,15 +63,25 @@ class Centroids(NamedTuple):
         return scaled(counts * self.idf) @ self.vectors.T
 
 
-def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
-    """Spherical k-means. Each start is the row least similar to the centroids so far."""
-    centroids = scaled(rows.mean(0, keepdims=True))
-    while len(centroids) < min(k, len(rows)):
-        centroids = np.vstack([centroids, rows[(rows @ centroids.T).max(1).argmin()]])
+def cluster(rows: np.ndarray, k: int, least: float = 0.02, rounds: int = 10) -> np.ndarray:
+    """Spherical k-means with at most ``k`` centroids.
+
+    The starts are, one after the other, the row of an evenly spaced few that brings all rows
+    closest to a start. Centroids with less than ``least`` of the rows are dropped, so that a
+    few odd or mislabelled texts never stand for a language.
+    """
+    few = rows[np.unique(np.linspace(0, len(rows) - 1, 64).astype(int))]
+    near = rows @ few.T
+    reached, starts = np.zeros((len(rows), 1), near.dtype), []
+    for _ in range(min(k, len(few))):
+        starts.append(np.maximum(near, reached).sum(0).argmax())
+        reached = np.maximum(reached, near[:, starts[-1:]])
+    centroids = few[np.unique(starts)]
     for _ in range(rounds):
         nearest = (rows @ centroids.T).argmax(1)
-        filled = [rows[nearest == i].mean(0) for i in range(len(centroids)) if (nearest == i).any()]
-        centroids = scaled(np.array(filled))
+        n = np.bincount(nearest, minlength=len(centroids))
+        kept = np.flatnonzero(n >= min(least * len(rows), n.max()))
+        centroids = scaled(np.array([rows[nearest == i].mean(0) for i in kept]))
     return centroids
 
 

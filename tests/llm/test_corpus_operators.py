@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from prodlytics.llm import bpe, language, leaks, licenses, lines, near_duplicates, passages, quality, resample, toxicity
@@ -207,11 +208,19 @@ def test_models_on_held_out_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic")
     langs = language.document_languages(spark, sf01).filter("held_out").join(docs, "doc_id")
-    assert langs.filter("lang_pred = lang").count() > 0.85 * langs.count()
+    right = langs.groupBy("lang").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int")).alias("share")).collect()
+    assert len(right) == 4 and min(r["share"] for r in right) > 0.98
     scores = toxicity.document_toxicity(spark, sf01).filter("held_out").join(labels, "doc_id").toPandas()
     assert (scores.predicted == scores.toxic).mean() > 0.95 and scores.score.between(0, 1).all()
 
 
+def test_single_odd_texts_get_no_centroid():
+    rng = np.random.default_rng(1)
+    usual = np.repeat(np.eye(6)[:2], 100, axis=0) + rng.uniform(0, 0.1, (200, 6))
+    found = language.cluster(language.scaled(np.vstack([usual, np.eye(6)[5:]])), 4)
+    assert found[:, 5].max() < 0.5 and (found[:, :2].max(0) > 0.9).all()
+
+
 def test_models_without_labels(spark, docs):
     assert {r["lang_pred"] for r in language.identify_languages(spark, docs, None).collect()} == {"und"}
     unlabelled = docs.selectExpr("doc_id", "text", "'en' AS lang")
