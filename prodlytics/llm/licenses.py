@@ -4,6 +4,8 @@ Texts are compared as words in small letters without punctuation. Overlapping wi
 text meet the templates in MinHash bands; enough bands are used that a window holding the
 least accepted part of a template is retrieved with probability ``RECALL``. Every retrieved
 pair is then settled exactly: the share of the template's shingles that the window contains.
+The words that name a license and its version must be there in full and in order, since related
+licenses differ in little else.
 
 Before that, windows without any anchor word are passed over. The anchors are chosen so that
 no accepted window can lack them all, so this changes the time taken, not the result.
@@ -16,7 +18,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +30,46 @@ SHINGLE = 3
 CONTAINMENT = 0.8
 RECALL = 0.999
 
+LEAST_SPAN = 16  # words; shorter templates share one pass
+# Frequent in any text, so poor anchors.
+FREQUENT = frozenset("a all an and any as by either for free in is it of or the this to under use version with".split())
+
+
+def gnu_wordings(name: str, short: str, version: str) -> str:
+    """How notices refer to one version of a GNU license."""
+    return f"{{GNU {name}, version {version}}}"
+
+
+def creative_commons_wordings(parts: str, version: str) -> str:
+    names = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    full = "-".join(names[p] for p in parts.split("-"))
+    return f"{{Creative Commons {full} {version}}}\n{{CC {parts} {version}}}"
+
+
+# Wordings by license, one per line. Words in braces name the license.
 NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+    "MIT": "Released under the {MIT License}.",
+    "MIT grant": "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software "
                  "and associated documentation files",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "Apache-2.0": "{Apache License, Version 2.0}\n{Apache License 2.0}\n{Apache License v2.0}\n{Apache 2.0 License}\n"
+                  "{under Apache 2.0}\n{SPDX-License-Identifier: Apache-2.0}",
+    "Apache-1.1": "{Apache Software License, Version 1.1}\n{Apache License, Version 1.1}\n{SPDX-License-Identifier: Apache-1.1}",
+    **{f"GPL-{v}.0": gnu_wordings("General Public License", "GPL", v) for v in "123"},
+    "LGPL-2.0": gnu_wordings("Library General Public License", "LGPL", "2.0") + "\n{GNU Library General Public License as published by "
+                "the Free Software Foundation, either version 2}\n{GNU Library General Public License, version 2}",
+    **{f"LGPL-{v}": gnu_wordings("Lesser General Public License", "LGPL", v.removesuffix(".0")) for v in ("2.1", "3.0")},
+    "AGPL-3.0": gnu_wordings("Affero General Public License", "AGPL", "3"),
+    "MPL-2.0": "{Mozilla Public License, v. 2.0}\n{Mozilla Public License, Version 2.0}\n{Mozilla Public License v2.0}\n"
+               "{Mozilla Public License 2.0}\n{under the MPL 2.0}\n{SPDX-License-Identifier: MPL-2.0}",
+    "MPL-1.1": "{Mozilla Public License, v. 1.1}\n{Mozilla Public License, Version 1.1}\n{Mozilla Public License 1.1}\n"
+               "{SPDX-License-Identifier: MPL-1.1}",
+    "EPL-1.0": "{Eclipse Public License, v. 1.0}\n{Eclipse Public License v1.0}\n{Eclipse Public License, Version 1.0}\n{Eclipse Public License 1.0}",
+    "EPL-2.0": "{Eclipse Public License, v. 2.0}\n{Eclipse Public License v2.0}\n{Eclipse Public License, Version 2.0}\n{Eclipse Public License 2.0}",
+    "BSD": "{Redistribution and use in source and binary forms}, with or without modification, are permitted\n"
+           "{under the BSD License}\n{under a BSD License}\n{under a BSD-style License}\n{terms of the BSD License}\n"
+           "{BSD 2-Clause}\n{BSD 3-Clause}\n{2-clause BSD}\n{3-clause BSD}",
+    **{f"CC-{parts}-{v}": creative_commons_wordings(parts, v)
+       for parts in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")},
 }
 
 
@@ -49,12 +82,26 @@ def template_shingles(text: str) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}
 
 
-def anchor_words(templates: Mapping[str, str], containment: float) -> list[str]:
-    """Words such that any ``containment`` share of a template's shingles has one of them."""
+def naming_phrases(text: str) -> list[str]:
+    """The parts of a template in braces, as plain words between single spaces."""
+    return [f" {' '.join(plain_words(part))} " for part in re.findall(r"\{(.+?)\}", text)]
+
+
+def anchor_words(templates: Iterable[str], containment: float) -> list[str]:
+    """Words such that every accepted window has one of them.
+
+    That is one word of a template's name or, without a name, enough words that any
+    ``containment`` share of its shingles has one.
+    """
+    common = Counter(w for text in templates for w in set(plain_words(text)))
     anchors: set[str] = set()
-    for text in templates.values():
+    best_first = lambda words: sorted(words, key=lambda w: (w not in anchors, w in FREQUENT or w.isdigit(), -common[w], -len(w), w))
+    for text in templates:
+        if names := naming_phrases(text):
+            anchors.add(best_first({w for name in names for w in name.split()})[0])
+            continue
         shingles = template_shingles(text)
-        for word in sorted({w for s in shingles for w in s}, key=lambda w: (w not in anchors, -len(w), w)):
+        for word in best_first({w for s in shingles for w in s}):
             if sum(not anchors.intersection(s) for s in shingles) < containment * len(shingles):
                 break
             anchors.add(word)
@@ -69,38 +116,41 @@ def shingle_hashes(words: Column) -> Column:
 
 
 def min_hashes(shingles: Column, n: int) -> Column:
-    least = lambda i: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, F.lit(i))))
-    return F.array(*map(least, range(n)))
+    return F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, i))))
 
 
 def find_templates(spark: SparkSession, docs: DataFrame, templates: Mapping[str, str] = NOTICES,
                    containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id``, ``template`` and its best ``containment`` in any window of the text.
 
-    ``templates`` is a short list of notices held in the program, so it is broadcast.
+    Each line of a template is a wording of its own, and the best one counts. Words in braces
+    must be found in full. ``templates`` is a short list held in the program, so it is broadcast.
     """
-    templates = {name: text for name, text in templates.items() if template_shingles(text)}
-    if not templates:
+    wordings = [(name, line) for name, text in templates.items() for line in text.splitlines() if template_shingles(line)]
+    if not wordings:
         return spark.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, template string, containment double")
-    anchors = "|".join(anchor_words(templates, containment))
+    anchors = rf"\b(?:{'|'.join(anchor_words([text for _, text in wordings], containment))})\b"
+    span_of = lambda text: max(LEAST_SPAN, 1 << (len(plain_words(text)) - 1).bit_length())
     words = lambda text: F.filter(F.split(F.lower(text), r"[^\w\x{80}-\x{10ffff}]+"), lambda w: w != "")
     found = []
-    for span in sorted({1 << (len(plain_words(text)) - 1).bit_length() for text in templates.values()}):
+    for span in sorted({span_of(text) for _, text in wordings}):
         # Templates of up to ``span`` words lie whole in a window of twice that length.
-        own = {name: text for name, text in templates.items() if span // 2 < len(plain_words(text)) <= span}
-        likeness = min(containment * len(template_shingles(t)) / (2 * span) for t in own.values())
+        own = [(name, text, naming_phrases(text)) for name, text in wordings if span_of(text) == span]
+        likeness = min(containment * len(template_shingles(text)) / (2 * span) for _, text, _ in own)
         n = math.ceil(math.log(1 - RECALL) / math.log(1 - likeness))
-        known = (spark.createDataFrame(list(own.items()), "template string, notice string")
-                 .select("template", F.array_distinct(shingle_hashes(words(F.col("notice")))).alias("needed"))
+        known = (spark.createDataFrame(own, "template string, notice string, names array<string>")
+                 .select("template", "names", F.array_distinct(shingle_hashes(words(F.col("notice")))).alias("needed"))
                  .select("*", F.posexplode(min_hashes(F.col("needed"), n)).alias("band", "value")))
         windows = (docs.select("doc_id", "text").filter(F.col("text").rlike(f"(?i){anchors}"))
                    .select("doc_id", words(F.col("text")).alias("words"))
                    .select("doc_id", "words", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(span))).alias("at"))
                    .select("doc_id", F.slice("words", F.col("at"), 2 * span).alias("words"))
-                   .filter(F.array_join("words", " ").rlike(anchors))
-                   .select("doc_id", shingle_hashes(F.col("words")).alias("shingles")))
-        retrieved = (windows.select("doc_id", "shingles", F.posexplode(min_hashes(F.col("shingles"), n)).alias("band", "value"))
-                     .join(F.broadcast(known), ["band", "value"]))
+                   .select("doc_id", "words", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("window"))
+                   .filter(F.col("window").rlike(anchors))
+                   .select("doc_id", "window", shingle_hashes(F.col("words")).alias("shingles")))
+        retrieved = (windows.select("doc_id", "window", "shingles", F.posexplode(min_hashes(F.col("shingles"), n)).alias("band", "value"))
+                     .join(F.broadcast(known), ["band", "value"])
+                     .filter(F.forall("names", lambda name: F.contains(F.col("window"), name))))
         share = F.size(F.array_intersect("shingles", "needed")) / F.size("needed")
         found.append(retrieved.select("doc_id", "template", share.alias("containment")).filter(F.col("containment") >= containment))
     out = found[0]

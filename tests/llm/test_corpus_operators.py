@@ -189,6 +189,22 @@ def test_license_notices(spark, docs, no_docs):
     assert licenses.find_templates(spark, docs).count() == licenses.find_templates(spark, no_docs).count() == 0
 
 
+def test_usual_license_wordings_are_told_apart(spark):
+    notices = [  # made up for the test, after usual wordings
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", {"LGPL-3.0"}),
+        ("Use the GNU General Public License, version 2, or the GNU Lesser General Public License, version 3.", {"GPL-2.0", "LGPL-3.0"}),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", {"CC-BY-NC-4.0"}),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+        ("You may obtain a license for version 3 of this program.", set()),
+    ]
+    rows = [(i, f"{'some other words ' * 20}{text} {'more words ' * 20}") for i, (text, _) in enumerate(notices)]
+    found = defaultdict(set)
+    for r in licenses.find_templates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r["doc_id"]].add(r["template"])
+    assert [found[i] for i in range(len(notices))] == [names for _, names in notices]
+
+
 def test_bpe_equals_the_tokenizers_library(spark, docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     known, rng = Tokenizer.from_file(path), random.Random(2)
