@@ -37,7 +37,13 @@ FREQUENT = frozenset("a all an and any as by either for free in is it of or the
 
 def gnu_wordings(name: str, short: str, version: str) -> str:
     """How notices refer to one version of a GNU license."""
-    return f"{{GNU {name}, version {version}}}"
+    published = f"GNU {name} as published by the Free Software Foundation"
+    phrases = [f"{published}, either version {version}", f"{published}, version {version}", f"version {version} of the GNU {name}"]
+    for known in (f"GNU {name}", f"GNU {name} ({short})", f"GNU {short}", f"the {short}", f"under {short}"):
+        phrases += [f"{known} version {version}", f"{known} v{version}", f"{known} {version}"]
+    phrases += [f"{verb} under {short}v{version}" for verb in ("licensed", "released", "distributed", "available")]
+    phrases += [f"under the {short}v{version}", f"the GNU {short}v{version}", f"SPDX-License-Identifier: {short}-{version}"]
+    return "\n".join(f"{{{p}}}" for p in phrases)
 
 
 def creative_commons_wordings(parts: str, version: str) -> str:
@@ -48,9 +54,13 @@ def creative_commons_wordings(parts: str, version: str) -> str:
 
 # Wordings by license, one per line. Words in braces name the license.
 NOTICES = {
-    "MIT": "Released under the {MIT License}.",
+    "All rights reserved": "{All rights reserved}",
+    "MIT": "{under the MIT License}\n{under an MIT License}\n{under a MIT License}\n{under MIT License}\n{terms of the MIT License}\n"
+           "{The MIT License (MIT)}\n{MIT License Copyright}\n{SPDX-License-Identifier: MIT}",
     "MIT grant": "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software "
                  "and associated documentation files",
+    "ISC": "{under the ISC License}\n{terms of the ISC License}\n{ISC License Copyright}\n{SPDX-License-Identifier: ISC}\n"
+           "{Permission to use, copy, modify}, and/or distribute this software for any purpose with or without fee is hereby granted",
     "Apache-2.0": "{Apache License, Version 2.0}\n{Apache License 2.0}\n{Apache License v2.0}\n{Apache 2.0 License}\n"
                   "{under Apache 2.0}\n{SPDX-License-Identifier: Apache-2.0}",
     "Apache-1.1": "{Apache Software License, Version 1.1}\n{Apache License, Version 1.1}\n{SPDX-License-Identifier: Apache-1.1}",

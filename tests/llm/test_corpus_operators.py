@@ -190,9 +190,14 @@ def test_license_notices(spark, docs, no_docs):
 
 
 def test_usual_license_wordings_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
     notices = [  # made up for the test, after usual wordings
+        ("Copyright 2020 Some Company. All rights reserved.", {"All rights reserved"}),
+        ("Licensed under the MIT License.", {"MIT"}),
         ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
         ("This work is licensed under the GNU Lesser General Public License, version 3.", {"LGPL-3.0"}),
+        (gnu.format("General Public License", 3), {"GPL-3.0"}),
+        (gnu.format("Lesser General Public License", 2.1), {"LGPL-2.1"}),
         ("Use the GNU General Public License, version 2, or the GNU Lesser General Public License, version 3.", {"GPL-2.0", "LGPL-3.0"}),
         ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", {"CC-BY-NC-4.0"}),
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
