@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodlytics.llm.labelled import bounded_sample, held_out
+from prodlytics.llm.labelled import bounded_samples, held_out
 from prodlytics.llm.words import Texts, slices
 from prodlytics.sources.tables import table_path
 
@@ -105,22 +105,25 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 def fit_centroids(docs: DataFrame, per_language: int = 4, sample_rows: int = 6000) -> Centroids | None:
     """Learn from ``text`` and non-null ``lang`` of ``docs``.
 
-    Trigram weights count every row; the centroids come from at most ``sample_rows`` rows.
+    Trigram weights count every row; the centroids of each language come from at most
+    ``sample_rows`` of its rows, so that rare languages are learned too.
     """
-    sample = bounded_sample(docs.select("doc_id", "text", "lang"), sample_rows).toArrow().combine_chunks()
-    if not sample.num_rows:
-        return None
     idf = inverse_document_frequencies(docs)
-    text, lang = (sample[c].combine_chunks() for c in ("text", "lang"))
-    languages, vectors, limits = [], [], []
-    for name in sorted(pc.unique(lang).to_pylist()):
-        own = text.filter(pc.equal(lang, name))
-        rows = scaled(np.vstack([trigram_counts(Texts(own.slice(a, b - a))) * idf for a, b in slices(own)]))
-        found = cluster(rows, per_language)
-        vectors.append(found)
-        languages += [name] * len(found)
-        limits += [0.8 * np.quantile((rows @ found.T).max(1), 0.01)] * len(found)
-    return Centroids(idf, np.vstack(vectors).astype(np.float32), np.array(languages, object), np.array(limits))
+
+    def fit(own: pa.Table) -> pa.Table:
+        text = own["text"].combine_chunks()
+        rows = np.vstack([scaled(trigram_counts(Texts(text.slice(a, b - a))) * idf) for a, b in slices(text)])
+        found = cluster(rows, per_language).astype(np.float32)
+        least = 0.8 * np.quantile((rows @ found.T).max(1), 0.01)
+        return pa.table({"lang": [own["lang"][0].as_py()] * len(found), "vector": pa.array(list(found), pa.list_(pa.float32())),
+                         "least": [float(least)] * len(found)})
+
+    sample = bounded_samples(docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull()), sample_rows, "lang")
+    found = sample.groupBy("lang").applyInArrow(fit, "lang string, vector array<float>, least double").toArrow().sort_by("lang")
+    if not found.num_rows:
+        return None
+    return Centroids(idf, np.array(found["vector"].to_pylist(), np.float32), np.array(found["lang"].to_pylist(), object),
+                     found["least"].to_numpy())
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, model: Centroids | None) -> DataFrame:

@@ -242,6 +242,12 @@ def test_single_odd_texts_get_no_centroid():
     assert found[:, 5].max() < 0.5 and (found[:, :2].max(0) > 0.9).all()
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"the usual words number {i}", "en") for i in range(2000)] + [(5000, "žluťoučký kůň úpěl", "cs"), (5001, "ďábelské ódy kůň", "cs")]
+    model = language.fit_centroids(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=100)
+    assert set(model.languages) == {"cs", "en"}
+
+
 def test_models_without_labels(spark, docs):
     assert {r["lang_pred"] for r in language.identify_languages(spark, docs, None).collect()} == {"und"}
     unlabelled = docs.selectExpr("doc_id", "text", "'en' AS lang")
