@@ -23,7 +23,7 @@ from prodlytics.sources.tables import table_path
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic by the threshold of their language."""
-    scored = score_toxicity(spark, docs, fit_classifier(labelled_texts(spark, sf_dir)))
+    scored = score_toxicity(spark, docs, fit_classifier(*labelled_texts(spark, sf_dir)))
     return scored.filter("score < threshold").select("doc.*")
 
 

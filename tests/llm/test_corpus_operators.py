@@ -248,6 +248,17 @@ def test_rare_languages_are_learned(spark):
     assert set(model.languages) == {"cs", "en"}
 
 
+def test_every_language_with_toxic_texts_gets_a_threshold(spark, tmp_path):
+    # Texts and labels are made up for the test.
+    rows = [(i, f"{'awful' if i % 4 == 0 else 'kind'} words number {i}", "de" if i % 10 < 2 else "en", int(i % 4 == 0)) for i in range(3000)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    made.select("doc_id", "text", "lang").write.parquet(f"{tmp_path}/documents.parquet")
+    made.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    training, calibration = toxicity.labelled_texts(spark, str(tmp_path), 200)
+    assert training.count() == 200 and training.join(calibration, "doc_id").count() == 0
+    assert set(toxicity.fit_classifier(training, calibration).thresholds) == {"de", "en"}
+
+
 def test_models_without_labels(spark, docs):
     assert {r["lang_pred"] for r in language.identify_languages(spark, docs, None).collect()} == {"und"}
     unlabelled = docs.selectExpr("doc_id", "text", "'en' AS lang")
