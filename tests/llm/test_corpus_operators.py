@@ -233,6 +233,7 @@ def test_models_on_held_out_documents(spark, sf01):
     assert len(right) == 4 and min(r["share"] for r in right) > 0.98
     scores = toxicity.document_toxicity(spark, sf01).filter("held_out").join(labels, "doc_id").toPandas()
     assert (scores.predicted == scores.toxic).mean() > 0.95 and scores.score.between(0, 1).all()
+    assert scores.predicted[scores.toxic == 1].mean() > 0.85 and scores.predicted[scores.toxic == 0].mean() < 0.05
 
 
 def test_single_odd_texts_get_no_centroid():
