@@ -9,6 +9,7 @@ column expression after one aggregation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from prodlytics.functions.numeric import pct, safe_div
 from prodlytics.functions.text import canonical_event_name
 from prodlytics.functions.timeparts import utc_date
 from prodlytics.operators.hypothesis import mann_whitney, z_test_columns
-from prodlytics.operators.ranks import exact_percentiles
+from prodlytics.operators.intervals import overlap_join
+from prodlytics.operators.ranks import exact_percentiles, null_safe_join
 from prodlytics.operators.shares import attach_row, with_share
 from prodlytics.plans.app import FUNNEL_STEPS, user_flags
 from prodlytics.session import run_dir
 from prodlytics.sources.app_events import CLEAN_EVENTS_SQL, good_events
-from prodlytics.sources.sinks import write_table
+from prodlytics.sources.sinks import materialize, write_table
 from prodlytics.sources.tables import load
 
 CHECKOUT = "checkout_v2"
@@ -439,26 +441,82 @@ def shop_ab_tests(spark: SparkSession, data_dir: str, events: DataFrame | None =
     zeros = visitors.join(raw_buyers, "arm", "left").select(
         "arm", F.lit(0.0).alias("value"),
         (F.col("visitors") - F.coalesce("buyers", F.lit(0))).cast("double").alias("w"))
-    results = []
+    samples = []
     for data, ords in (("raw", orders), ("cleaned", orders.join(abnormal, "user_id", "left_anti"))):
         per_buyer = ords.groupBy("arm", "user_id").agg(F.count(F.lit(1)).cast("double").alias("value")) \
             .select("arm", "value", F.lit(1.0).alias("w"))
-        conv = per_buyer.unionByName(zeros)
         amounts = ords.select("arm", F.col("amount").alias("value"), F.lit(1.0).alias("w"))
-        for metric, sample in (("conversion", conv), ("order_value", amounts)):
-            test = mann_whitney(sample, "value", "arm", "A", "B", weight="w")
-            means = sample.agg(*[F.try_divide(F.sum(F.when(F.col("arm") == a, F.col("value") * F.col("w"))),
-                                              F.sum(F.when(F.col("arm") == a, F.col("w")))).alias(f"m_{a}")
-                                 for a in ("A", "B")])
-            lift = F.try_subtract(F.try_divide("m_B", F.when(F.col("m_A") != 0, F.col("m_A"))), F.lit(1.0))
-            row = (attach_row(test, means)
-                   .select(F.lit(metric).alias("metric"), F.lit(data).alias("data"), "n_a", "n_b",
-                           "u_stat", "p_value", lift.alias("lift"), "reject"))
-            results.append(row)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        for metric, sample in (("conversion", per_buyer.unionByName(zeros)), ("order_value", amounts)):
+            samples.append(sample.select(F.lit(metric).alias("metric"), F.lit(data).alias("data"), "*"))
+    tests = compare_arms(reduce(DataFrame.unionByName, samples), ["metric", "data"])
+    every = spark.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.lit(d).alias("data"))
+        for d in ("raw", "cleaned") for m in ("conversion", "order_value")])).alias("t")).select("t.*")
+    return every.join(tests, ["metric", "data"], "left").select(
+        "metric", "data", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_a", "n_b")],
+        "u_stat", "p_value", "lift", F.coalesce("reject", F.lit(False)).alias("reject"))
+
+
+def compare_arms(sample: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mann-Whitney test and lift of arm B over A for each value of ``by``.
+
+    ``sample`` has ``by``, ``arm``, ``value`` and ``w``, the number of equal values that a row stands for.
+    """
+    means = sample.groupBy(*by).agg(*[
+        F.try_divide(F.sum(F.when(F.col("arm") == a, F.col("value") * F.col("w"))),
+                     F.sum(F.when(F.col("arm") == a, F.col("w")))).alias(f"m_{a}") for a in ("A", "B")])
+    lift = F.try_subtract(F.try_divide("m_B", F.when(F.col("m_A") != 0, F.col("m_A"))), F.lit(1.0))
+    tests = mann_whitney(sample, "value", "arm", "A", "B", weight="w", by=by)
+    return null_safe_join(tests, means.select(*by, lift.alias("lift")), by)
+
+
+def order_value_tests_by_segment(spark: SparkSession, data_dir: str, alpha: float = 0.05,
+                                 dimensions: Sequence[str] = ("region", "device", "source")) -> DataFrame:
+    """Whether order values differ between the checkout arms within each region, device and source.
+
+    All segments are tested in one rank table. ``reject`` allows for the number of tests: the bound is
+    ``alpha`` divided by all tests with a p-value. Buyers without a sign-up are left out; an
+    unknown region or source is a segment of its own.
+    """
+    _, orders = checkout_orders(spark, data_dir)
+    buyers = load(spark, data_dir, "new_users").select("user_id", F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in dimensions]).alias("segments"))
+    sample = orders.select("user_id", "arm", F.col("amount").alias("value")).join(buyers, "user_id").select(
+        F.explode("segments").alias("s"), "arm", "value", F.lit(1.0).alias("w")).select("s.*", "arm", "value", "w")
+    tests = materialize(spark, compare_arms(sample, ["dimension", "segment"]), "segment_tests")
+    bounded = attach_row(tests, tests.agg((F.lit(alpha) / F.greatest(F.count("p_value"), F.lit(1))).alias("bound")))
+    return bounded.select("dimension", "segment", "n_a", "n_b", "lift", "u_stat", "p_value",
+                          F.coalesce(F.col("p_value") < F.col("bound"), F.lit(False)).alias("reject"))
+
+
+# Campaigns by id: regions, first and last day. Days are those on which ads ran.
+CAMPAIGNS = {
+    1: (("EU", "N.America"), "2025-10-20", "2025-11-02"),
+    2: (("CIS",), "2025-11-10", "2025-11-10"),
+    3: (("EU", "APAC"), "2025-11-25", "2025-12-03"),
+}
+
+
+def campaign_exposure(spark: SparkSession, data_dir: str, campaigns: dict[int, tuple[Sequence[str], str, str]] | None = None,
+                      window_days: int = 14) -> DataFrame:
+    """Members of each arm whom a marketing campaign could reach during their test.
+
+    A member's window runs for ``window_days`` from the sign-up. A campaign reaches members of its regions if
+    it starts before the window ends and ends after the window started; to touch is not enough.
+    """
+    members = clean_members(spark, data_dir).join(load(spark, data_dir, "new_users").select("user_id", "region", "first_date"), "user_id")
+    first = F.unix_date("first_date")
+    # In half days, an interval that starts half a day later or ends half a day later overlaps just when the days say so.
+    members = members.select("user_id", "test_name", "arm", "region", (2 * first + 1).alias("from_half"), (2 * (first + window_days)).alias("to_half"))
+    rows = [(i, list(regions), start, end) for i, (regions, start, end) in (campaigns or CAMPAIGNS).items()]
+    ads = spark.createDataFrame(rows, "campaign_id bigint, regions array<string>, start string, end string").select(
+        "campaign_id", F.explode(F.array_distinct("regions")).alias("region"),
+        (2 * F.unix_date(F.to_date("start"))).alias("ads_from"), (2 * F.unix_date(F.to_date("end")) + 1).alias("ads_to"))
+    met = overlap_join(members, ads, ("from_half", "to_half"), ("ads_from", "ads_to"), 2 * window_days, ["region"])
+    reached = met.groupBy("test_name", "campaign_id", "arm").agg(F.count(F.lit(1)).alias("reached"))
+    sizes = members.groupBy("test_name", "arm").agg(F.count(F.lit(1)).alias("members"))
+    return (reached.join(sizes, ["test_name", "arm"])
+            .select("test_name", "campaign_id", "arm", "reached", "members", (F.col("reached") / F.col("members")).alias("share")))
 
 
 def shop_ab_test_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

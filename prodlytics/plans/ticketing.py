@@ -17,6 +17,7 @@ from prodlytics.functions.numeric import safe_div
 from prodlytics.functions.timeparts import (month_start, months_between_starts, period_key,
                                             seconds_between, utc_date, utc_month)
 from prodlytics.operators.cohorts import retention_table, user_periods, with_age
+from prodlytics.operators.intervals import most_open
 from prodlytics.operators.profiling import deduplicate, duplicate_report
 from prodlytics.operators.ranks import exact_percentiles, null_safe_join
 from prodlytics.operators.shares import attach_row
@@ -69,6 +70,13 @@ def sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("sessions_per_user", safe_div("sessions", "users")))
 
 
+def peak_open_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits open during each UTC hour, the most at one instant, and the first such instant."""
+    v = _visits(spark, data_dir).select(F.unix_micros("start_ts").alias("from"), F.unix_micros("end_ts").alias("to"))
+    return most_open(v, "from", "to").select(
+        F.timestamp_micros("period_start").alias("hour"), F.col("open").alias("visits"), "peak", F.timestamp_micros("peak_at").alias("peak_at"))
+
+
 def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, exact median and all modes of signed session length in seconds."""
     lens = _visits(spark, data_dir).select(seconds_between("start_ts", "end_ts").alias("len"))

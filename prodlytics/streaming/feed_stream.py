@@ -15,9 +15,10 @@ Two jobs:
     Maintains the per-minute engagement (distinct users) and visit (distinct events)
     rollups. The rounded minute ``dt`` carries a watermark of ``lateness`` plus two
     minutes; a cell is emitted once, in append mode, when the watermark passes its
-    minute, so no stored cell ever holds a partial count. Distinct counting uses a set
-    per open cell in the state store (bounded by the watermark). Each micro-batch's
-    closed cells go to their own folder, overwritten on replay, so output is
+    minute, so no stored cell ever holds a partial count. A user or event that a cell has
+    already counted is dropped by key: the state store holds one small row for each, spread
+    over all tasks and removed with the minute, so a busy cell is no single large value.
+    Each micro-batch's closed cells go to their own folder, overwritten on replay, so output is
     exactly-once. When a finite input has been read completely, :func:`close_open_minutes`
     writes the minutes the watermark has not yet passed from the batch rollup.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from prodlytics.functions.timeparts import minute_timestamp, utc_date_ms
-from prodlytics.plans.feed import engagement_cells, long_rollups, visit_cells
+from prodlytics.plans.feed import ENGAGEMENT_KEY, VISITS_KEY, engagement_cells, long_rollups, visit_cells
 from prodlytics.sources.tables import schema_of, table_path
 
 FEED_COLUMNS = ["event_id", "ts", "user_id", "event", "item_topic", "source_topic", "age_segment",
@@ -42,16 +43,18 @@ FILES_PER_BATCH = 64
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                      pattern: str | None = None) -> DataFrame:
-    """The feed log as a stream of the Parquet files in folder ``source``, oldest first.
+    """The feed log as a stream of the Parquet files at ``source``, a folder or a single file.
 
-    ``pattern`` limits the files read (a glob on file names).
+    Files are read in the order in which they were last changed, so whoever writes them must do so
+    in arrival order. ``pattern`` limits the files read (a glob on file names).
     """
     r = spark.readStream.schema(schema_of("feed_log"))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if pattern:
         r = r.option("pathGlobFilter", pattern)
-    return r.parquet(source)
+    source = source.rstrip("/")
+    return r.parquet(f"{source[:-1]}[{source[-1]}]")  # streams take a single file only as a glob
 
 
 def read_feed_batch(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
@@ -124,15 +127,15 @@ def _with_minute(stream: DataFrame, lateness_minutes: int) -> DataFrame:
 def engagement_stream(stream: DataFrame, lateness_minutes: int = 10) -> DataFrame:
     s = _with_minute(stream, lateness_minutes).where(
         F.col("item_topic").isNotNull() & F.col("age_segment").isNotNull() & F.col("event").isNotNull())
-    return (s.groupBy("item_topic", "age_segment", "dt", "event")
-            .agg(F.size(F.collect_set("user_id")).cast("long").alias("unique_users")))
+    once = s.select(*ENGAGEMENT_KEY, "user_id").dropDuplicates([*ENGAGEMENT_KEY, "user_id"])
+    return once.groupBy(*ENGAGEMENT_KEY).agg(F.count("user_id").alias("unique_users"))
 
 
 def visits_stream(stream: DataFrame, lateness_minutes: int = 10) -> DataFrame:
     s = _with_minute(stream, lateness_minutes).where(
         F.col("item_topic").isNotNull() & F.col("source_topic").isNotNull() & F.col("age_segment").isNotNull())
-    return (s.groupBy("item_topic", "source_topic", "age_segment", "dt")
-            .agg(F.size(F.collect_set("event_id")).cast("long").alias("visits")))
+    once = s.select(*VISITS_KEY, "event_id").dropDuplicates([*VISITS_KEY, "event_id"])
+    return once.groupBy(*VISITS_KEY).agg(F.count("event_id").alias("visits"))
 
 
 def _write_batch(df: DataFrame, batch_id: int, table: str) -> None:
