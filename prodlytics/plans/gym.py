@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodlytics.functions.numeric import safe_div
 from prodlytics.operators.ranks import exact_percentiles, null_safe_join
 from prodlytics.operators.shares import attach_row
-from prodlytics.session import run_dir, shared_dir
+from prodlytics.session import run_dir
 from prodlytics.sources.sinks import write_table
 from prodlytics.sources.tables import load
 
@@ -319,8 +321,8 @@ def forest_churn(spark: SparkSession, data_dir: str, test_fraction: float = 0.2,
                  max_bins: int = 64) -> DataFrame:
     """Held-out churn probabilities from a seeded random forest of deep trees.
 
-    Full trees grow with the rows they are fitted on, so at most ``max_rows`` training rows,
-    chosen by a hash of the member, are used; all test rows are scored. The depth of 30 is
+    Full trees grow with the rows they are fitted on, so about ``max_rows`` training rows at most,
+    drawn by a hash of the member and dealt over all executors, are used; all test rows are scored. The depth of 30 is
     MLlib's own limit. ``max_bins`` is the number of split candidates per feature.
     """
     if data is None:
@@ -329,7 +331,10 @@ def forest_churn(spark: SparkSession, data_dir: str, test_fraction: float = 0.2,
                                 minInstancesPerNode=1, featureSubsetStrategy="sqrt", bootstrap=True,
                                 maxBins=max_bins, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024,
                                 checkpointInterval=10)
-    train = data.where(F.col("part") == "train").orderBy(F.xxhash64("member_id"), "member_id").limit(max_rows)
+    train = data.where(F.col("part") == "train")
+    draw = F.xxhash64("member_id") / 2.0**64 + 0.5
+    train = train.where(draw < max_rows / max(train.count(), 1))
+    train = train.repartition(spark.sparkContext.defaultParallelism, "member_id")
     return _predictions(rf.fit(train), data.where(F.col("part") == "test"))
 
 
@@ -374,6 +379,37 @@ def churn_model_job(spark: SparkSession, data_dir: str, output: str | None = Non
                       "accuracy", "precision", "recall")
 
 
+def fit_churn_model(members: DataFrame, path: str, c: float = 1.0) -> PipelineModel:
+    """Fit a churn model and save it at ``path`` together with the preparation of its features.
+
+    Members with a missing feature are left out. ``c`` is the inverse strength of the L2 penalty.
+    """
+    feats = feature_columns(members)
+    train = members.na.drop(subset=[*feats, LABEL])
+    steps = [VectorAssembler(inputCols=feats, outputCol="raw_features", handleInvalid="keep"),
+             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+             LogisticRegression(labelCol=LABEL, regParam=1.0 / (c * max(train.count(), 1)), standardization=False, maxIter=200)]
+    model = Pipeline(stages=steps).fit(train)
+    model.write().overwrite().save(path)
+    return model
+
+
+def score_churn(model: PipelineModel, members: DataFrame) -> DataFrame:
+    """Churn probability and prediction per member; both are NULL if a feature is missing."""
+    known = reduce(Column.__and__, (F.col(c).isNotNull() for c in model.stages[0].getInputCols()))
+    probability = F.when(known, vector_to_array("probability")[1])
+    return model.transform(members).select(ID, probability.alias("probability"), (probability >= 0.5).cast("int").alias("prediction"))
+
+
+def churn_scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save a model on the training part, then load it and score every member."""
+    target = output or run_dir(spark, "churn_scoring")
+    members = _members(spark, data_dir)
+    fit_churn_model(assign_parts(members).where("part = 'train'").drop("part"), f"{target}/model")
+    write_table(score_churn(PipelineModel.load(f"{target}/model"), members), f"{target}/scores")
+    return spark.read.parquet(f"{target}/scores")
+
+
 # ---------------------------------------------------------------- segments
 
 def _all_scaled(spark, data_dir):
@@ -406,42 +442,78 @@ def cluster_profile(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return means.join(sizes, "cluster").select("cluster", "feature", "members", "churn_rate", "mean")
 
 
-def hierarchical_segments(spark: SparkSession, data_dir: str, max_k: int = 8, seed: int = 0) -> DataFrame:
-    """Within-cluster sum of squares of a top-down divisive clustering for k = 1..max_k.
+def place_in_tree(members: DataFrame, tree: DataFrame) -> DataFrame:
+    """Adds ``path``: the cluster of each row of ``members`` (with an array ``z``) at every level of ``tree``.
 
-    Each step splits the cluster with the largest within-cluster cost by 2-means on
-    its members, so every clustering refines the previous one and the cost never
-    rises. Cluster labels are checkpointed to shared storage between steps.
+    The splits are tried one after the other, so members are placed without clustering again.
     """
-    shared_dir(spark)
-    data, feats = _all_scaled(spark, data_dir)
-    zcols = [f"z_{f}" for f in feats]
-    cur = data.select(ID, "features", *zcols).withColumn("cl", F.lit(0)).checkpoint()
-
-    def costs(df):
-        sums = df.groupBy("cl").agg(F.count(F.lit(1)).alias("n"),
-                                    *[F.sum(c).alias(f"s_{c}") for c in zcols],
-                                    *[F.sum(F.col(c) * F.col(c)).alias(f"q_{c}") for c in zcols])
-        sse = sum((F.col(f"q_{c}") - F.col(f"s_{c}") * F.col(f"s_{c}") / F.col("n")) for c in zcols)
-        return sums.select("cl", "n", sse.alias("sse"))
-
-    results = []
-    for k in range(1, max_k + 1):
-        c = costs(cur).collect()
-        results.append((k, float(sum(max(r["sse"], 0.0) for r in c)), int(min(r["n"] for r in c))))
-        if k == max_k:
-            break
-        candidates = sorted((r for r in c if r["n"] >= 2 and r["sse"] > 1e-12), key=lambda r: -r["sse"])
-        if not candidates:
+    splits = tree.agg(F.array_sort(F.collect_list(F.struct("cluster", "parent", "weights", "bound"))).alias("splits"))
+    side = "aggregate(zip_with(z, s.weights, (x, w) -> x * w), 0D, (a, x) -> a + x) > s.bound"
+    path = F.expr(f"aggregate(splits, array(1), (p, s) -> array_append(p, "
+                  f"IF(element_at(p, -1) = s.parent AND {side}, s.cluster, element_at(p, -1))))")
+    return attach_row(members, splits).withColumn("path", path).drop("splits")
+
+
+def _widest_split(part: DataFrame, features: int) -> tuple[list[float], float]:
+    """The feature with the largest spread, cut at its mean."""
+    spread = part.agg(*[F.struct(F.var_pop(F.col("z")[i]), F.avg(F.col("z")[i])).alias(f"f{i}") for i in range(features)]).first()
+    widest = max(range(features), key=lambda i: spread[i][0])
+    return [float(i == widest) for i in range(features)], float(spread[widest][1])
+
+
+def fit_segment_tree(spark: SparkSession, members: DataFrame, features: int, max_k: int, seed: int) -> DataFrame:
+    """Splits of a top-down clustering, one row per new ``cluster``, from rows with an array ``z``.
+
+    Each step splits the cluster with the largest sum of squares by 2-means. The half on the far side of the
+    plane between the two centres (``weights``, ``bound``) becomes the new cluster. It ends early when no cluster
+    has two different members.
+    """
+    schema = "cluster int, parent int, weights array<double>, bound double"
+    splits: list[tuple] = []
+    for k in range(2, max_k + 1):
+        placed = place_in_tree(members, spark.createDataFrame(splits, schema)).withColumn("cluster", F.element_at("path", -1))
+        spread = [F.var_pop(F.col("z")[i]) * F.count(F.lit(1)) for i in range(features)]
+        costs = placed.groupBy("cluster").agg(reduce(Column.__add__, spread).alias("cost")).orderBy(F.desc("cost"), "cluster").first()
+        if costs is None or costs["cost"] <= 1e-9:
             break
-        target = candidates[0]["cl"]
-        part = cur.where(F.col("cl") == target)
-        km = KMeans(k=2, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="half").fit(part)
-        split = km.transform(cur.where(F.col("cl") == target)).select(ID, "half")
-        cur = (cur.join(split, ID, "left")
-               .withColumn("cl", F.when(F.col("half") == 1, F.lit(k)).otherwise(F.col("cl")))
-               .drop("half").checkpoint())
-    return spark.createDataFrame(results, "k int, wcss double, smallest bigint")
+        part = placed.where(F.col("cluster") == costs["cluster"]).select("z", array_to_vector("z").alias("features")).persist()
+        centres = KMeans(k=2, seed=seed, maxIter=300, tol=0.0).fit(part).clusterCenters()
+        weights, bound = _widest_split(part, features)
+        if len(centres) == 2:
+            plane = centres[1] - centres[0]
+            far = F.aggregate(F.zip_with("z", F.lit(plane.tolist()), lambda x, w: x * w), F.lit(0.0), lambda a, x: a + x)
+            middle = float(plane @ (centres[0] + centres[1]) / 2)
+            if part.select((far > middle).alias("far")).distinct().count() == 2:
+                weights, bound = plane.tolist(), middle
+        part.unpersist()
+        splits.append((k, costs["cluster"], weights, bound))
+    return spark.createDataFrame(splits, schema)
+
+
+def segment_paths(spark: SparkSession, data_dir: str, max_k: int, seed: int, output: str | None = None) -> DataFrame:
+    """``member_id, z, path`` for all members without missing features; writes the ``tree`` of splits."""
+    target = output or run_dir(spark, "segment_tree")
+    data, feats = _all_scaled(spark, data_dir)
+    write_table(data.select(ID, F.array(*[f"z_{f}" for f in feats]).alias("z")), f"{target}/members")
+    members = spark.read.parquet(f"{target}/members")
+    write_table(fit_segment_tree(spark, members, len(feats), max_k, seed), f"{target}/tree")
+    return place_in_tree(members, spark.read.parquet(f"{target}/tree"))
+
+
+def member_segment_tree(spark: SparkSession, data_dir: str, max_k: int = 8, seed: int = 0, output: str | None = None) -> DataFrame:
+    """The cluster of each member for k = 1 to ``max_k`` clusters; each level splits one cluster of the level before."""
+    paths = segment_paths(spark, data_dir, max_k, seed, output)
+    return paths.select(ID, F.posexplode("path")).select(ID, (F.col("pos") + 1).alias("k"), F.col("col").alias("cluster"))
+
+
+def hierarchical_segments(spark: SparkSession, data_dir: str, max_k: int = 8, seed: int = 0) -> DataFrame:
+    """Within-cluster sum of squares and smallest cluster of the segment tree, for k = 1 to ``max_k``."""
+    paths = segment_paths(spark, data_dir, max_k, seed)
+    features = len(feature_columns(_members(spark, data_dir)))
+    spread = reduce(Column.__add__, [F.var_pop(F.col("z")[i]) for i in range(features)])
+    clusters = paths.select("z", F.posexplode("path")).groupBy("pos", "col").agg(
+        F.count(F.lit(1)).alias("n"), (spread * F.count(F.lit(1))).alias("cost"))
+    return clusters.groupBy((F.col("pos") + 1).alias("k")).agg(F.sum("cost").alias("wcss"), F.min("n").alias("smallest"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlytics.functions.text import keyword_category
+from prodlytics.operators.components import connected_components
 from prodlytics.operators.ranks import exact_percentiles, group_medians, null_safe_join
 from prodlytics.operators.shares import attach_row
 from prodlytics.sources.sinks import materialize
@@ -86,6 +87,34 @@ def default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("borrowers"), F.sum("debt").alias("late_payers"), F.avg("debt").alias("late_share"))
 
 
+def close_spellings(texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all texts of column ``text`` that differ by one inserted, deleted or replaced character.
+
+    A text with a gap at some position stands for all texts that differ from each other only there. Every text is filed
+    under its gaps: once with the character left out, and once as the text that lacks one. All texts of a file
+    are close, so each is linked to the first of them, and no pairs are built.
+    """
+    gaps = F.expr("""concat(
+        transform(sequence(0, char_length(text)), i -> xxhash64(i, text)),
+        transform(filter(sequence(0, char_length(text) - 1), i -> i >= 0 AND i < char_length(text)),
+                  i -> xxhash64(i, concat(substring(text, 1, i), substring(text, i + 2)))))""")
+    filed = texts.select("text", F.explode(gaps).alias("gap"))
+    first = filed.groupBy("gap").agg(F.min("text").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    links = filed.join(first, "gap").where("text <> first").select(F.col("first").alias("a"), F.col("text").alias("b")).distinct()
+    return links.where(F.levenshtein("a", "b", 1) >= 0)  # hashes of gaps can be equal by chance
+
+
+def purpose_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan purposes that differ by typing errors, with the most frequent spelling of each group as proposal."""
+    words = F.regexp_extract_all(F.lower("purpose"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    purposes = load(spark, data_dir, "borrowers").select("borrower_id", F.array_join(words, " ").alias("text")).where("text <> ''")
+    counts = materialize(spark, purposes.groupBy("text").agg(F.count_distinct("borrower_id").alias("borrowers")), "purpose_texts")
+    groups = connected_components(spark, materialize(spark, close_spellings(counts), "close_purposes"))
+    members = counts.join(groups.withColumnRenamed("node", "text"), "text")
+    best = members.groupBy("component").agg(F.min(F.struct((-F.col("borrowers")).alias("rare"), "text")).alias("best"), F.count(F.lit(1)).alias("group_texts"))
+    return members.join(best, "component").select("text", F.col("best.text").alias("proposal"), "borrowers", "group_texts")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PURPOSE_CATEGORIES_SQL = """

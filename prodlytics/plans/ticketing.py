@@ -21,6 +21,7 @@ from prodlytics.operators.intervals import most_open
 from prodlytics.operators.profiling import deduplicate, duplicate_report
 from prodlytics.operators.ranks import exact_percentiles, null_safe_join
 from prodlytics.operators.shares import attach_row
+from prodlytics.session import run_dir
 from prodlytics.sources.sinks import materialize
 from prodlytics.sources.tables import load
 
@@ -49,6 +50,30 @@ def active_users(spark: SparkSession, data_dir: str, grains: Sequence[str] = GRA
     return keyed.groupBy(*by, "grain", "period").agg(F.count_distinct("uid").alias("users"))
 
 
+def store_daily_visitors(visits: DataFrame, path: str, precision: int = 12) -> None:
+    """Write one small summary of its visitors for each UTC day in ``visits`` to the table at ``path``.
+
+    The summaries are HyperLogLog sketches, which merge without counting anybody twice. Days that are already
+    stored are replaced, all others stay as they are. The usual error is 1.04 / sqrt(2 ** ``precision``), 1.6 %.
+    """
+    days = visits.groupBy(utc_date("start_ts").alias("day")).agg(F.hll_sketch_agg("uid", precision).alias("visitors"))
+    days.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def estimated_active_users(stored: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
+    """Visitors per day, week and month, estimated from stored daily summaries (``day, visitors``) alone."""
+    periods = stored.select("visitors", F.explode(F.array(*[
+        F.struct(F.lit(g).alias("grain"), period_key("day", g).alias("period")) for g in grains])).alias("p"))
+    return periods.groupBy("p.grain", "p.period").agg(F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("users"))
+
+
+def daily_visitor_sketches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the visitors of every day as sketches and estimate active users from them."""
+    path = output or run_dir(spark, "daily_visitors")
+    store_daily_visitors(load(spark, data_dir, "visits"), path)
+    return estimated_active_users(spark.read.schema("visitors binary, day date").parquet(path))
+
+
 def metrics_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active visitors, sessions and mean signed session length per device and period."""
     v = _visits(spark, data_dir).select(
