@@ -38,8 +38,7 @@ PRETOKENS = regex.compile(
 # White space beyond the six characters that split words.
 WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 CACHED_PIECES = 200_000
-CACHED_PAIRS = 1_000_000
-SLICE_BYTES = 1 << 21
+CACHED_PAIRS = 300_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -198,10 +197,12 @@ def bpe_round_trip(spark: SparkSession, tokenizer: str) -> Callable[[Column], Co
         spec = spark.sparkContext.broadcast(f.read())  # one vocabulary file
 
     def convert(column: pa.Array) -> pa.Array:
-        bpe = loaded(spec.value)
-        ids = [p for a, b in slices(column, SLICE_BYTES) for p in bpe.encode(column.slice(a, b - a))]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())],
-                                          ["ids", "decoded"])
+        bpe, parts = loaded(spec.value), []
+        for a, b in slices(column):
+            ids = bpe.encode(column.slice(a, b - a))
+            parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())],
+                                                    ["ids", "decoded"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct({"ids": pa.binary(), "decoded": pa.string()}))
 
     return F.arrow_udf(convert, "struct<ids:binary,decoded:string>")
 

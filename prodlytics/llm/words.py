@@ -2,12 +2,13 @@
 
 A word is a maximal run of bytes other than space and the control characters 0x09 to
 0x0D. All functions work on slices of a column that hold about ``SLICE_BYTES`` of text
-(one longer text makes a slice of its own), so that memory does not grow with the size
-of an Arrow batch. Null texts count as empty.
+and at most ``SLICE_ROWS`` texts (one longer text makes a slice of its own), so that memory
+does not grow with the size of an Arrow batch. Null texts count as empty.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 
@@ -15,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
+SLICE_ROWS = 512
 SPACES = b" \t\n\x0b\x0c\r"
 BASE = 0x9E3779B97F4A7C15
 U64 = np.uint64
@@ -119,7 +121,7 @@ class Texts:
 
     def hash_ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte range, equal for equal bytes."""
-        size = 1 << max(21, int(len(self.data) - 1).bit_length())
+        size = 1 << max(SLICE_BYTES.bit_length(), int(len(self.data) - 1).bit_length())
         up, down = _powers(size)
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, U64)
@@ -148,15 +150,24 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return out[:max(len(hashes) - width + 1, 0)]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Python workers live on after a task and share an executor's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column that hold at most ``limit`` bytes, or a single row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(column):
         done = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, done + limit, "right")))
+        to = min(max(at + 1, int(np.searchsorted(ends, done + limit, "right"))), at + SLICE_ROWS)
         yield at, to
         at = to
+    release_memory()
 
 
 def by_slice(column: pa.Array, f: Callable[[Texts], pa.Array], kind: pa.DataType) -> pa.Array:
