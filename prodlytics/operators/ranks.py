@@ -51,6 +51,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*renamed.values())
 
 
+def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner", most: int = 100_000) -> DataFrame:
+    """Adds the columns of ``groups``, one row per value of ``keys``, to the rows of ``df``.
+
+    Up to ``most`` groups are broadcast, so a group with very many rows is not gathered in one task. More
+    groups than that are joined by a shuffle. NULL keys are equal.
+    """
+    groups = materialize(df.sparkSession, groups, "groups")
+    small = groups.limit(most + 1).count() <= most
+    return null_safe_join(df, F.broadcast(groups) if small else groups, keys, how)
+
+
 def default_buckets(df: DataFrame) -> int:
     """Buckets for a rank table: the session's shuffle partitions, at least ``MIN_BUCKETS``."""
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "0"

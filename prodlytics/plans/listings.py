@@ -17,7 +17,7 @@ from prodlytics.functions.numeric import round_half_even, safe_div
 from prodlytics.functions.text import clean_place_name
 from prodlytics.functions.timeparts import month_name, weekday_name
 from prodlytics.operators.profiling import describe_numeric, missing_report, table_profile
-from prodlytics.operators.ranks import exact_percentiles, null_safe_join, percentile_rank
+from prodlytics.operators.ranks import exact_percentiles, join_groups, null_safe_join, percentile_rank
 from prodlytics.operators.shares import attach_row
 from prodlytics.plans.gym import correlation_table
 from prodlytics.sources.sinks import materialize
@@ -151,16 +151,14 @@ def box_stats(spark: SparkSession, data_dir: str, column: str = "last_price", by
                                 *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(nm)
                                   for p, nm in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     qw = qw.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = null_safe_join(l, qw.select("group", "q1", "q3", "iqr"), ["group"])
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    wh = j.groupBy("group").agg(F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("whisker_low"),
-                                F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("whisker_high"))
-    out = null_safe_join(qw, wh, ["group"])
-    j2 = null_safe_join(l, out.select("group", "whisker_low", "whisker_high"), ["group"])
-    outl = j2.groupBy("group").agg(F.count_if((F.col("v") < F.col("whisker_low")) |
-                                              (F.col("v") > F.col("whisker_high"))).alias("outliers"))
-    out = null_safe_join(out, outl, ["group"])
+    values = l.groupBy("group", "v").agg(F.count(F.lit(1)).alias("c"))
+    values = join_groups(values, qw.select("group", "q1", "q3", "iqr"), ["group"])
+    inside = F.col("v").between(F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr"))
+    # A value lies beyond a whisker just when it lies beyond its fence.
+    outl = values.groupBy("group").agg(
+        F.min(F.when(inside, F.col("v"))).alias("whisker_low"), F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
+        F.coalesce(F.sum(F.when(~inside, F.col("c"))), F.lit(0)).alias("outliers"))
+    out = null_safe_join(qw, outl, ["group"])
     return out.select(F.col("group").cast("int").alias("group"), F.col("n").cast("long").alias("n"),
                       "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
@@ -189,7 +187,7 @@ def impute_group_median(spark: SparkSession, data_dir: str, column: str = "kitch
     """Fill missing values with the exact median of the listing's group."""
     l = _listings(spark, data_dir)
     med = exact_percentiles(l, column, [0.5], [by]).select(by, F.col("value").alias("__m"))
-    j = null_safe_join(l, med, [by], how="left")
+    j = join_groups(l, med, [by], how="left")
     return j.select("listing_id", F.col(by).alias("rooms"),
                     F.coalesce(F.col(column), F.col("__m")).alias("kitchen_area"),
                     (F.col(column).isNull() & F.col("__m").isNotNull()).alias("imputed"))

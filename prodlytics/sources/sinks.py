@@ -11,7 +11,13 @@ from prodlytics.session import run_dir
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path``, optionally partitioned."""
+    """Write ``df`` as Parquet at ``path``, optionally partitioned.
+
+    Rows of a partition are brought together first, in several tasks if it is large, which avoids a small
+    file from every task for every partition.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
