@@ -1,115 +1,85 @@
-"""Book-service reports on stand-in data built from the parts and line items tables.
-
-Each part is a book (``p_partkey``), its brand the publisher, its type the author and
-its size the page count. A line item is a rating of book ``l_partkey`` by user
-``l_suppkey`` with score ``(l_linenumber - 1) mod 5 + 1``, except returned items
-(``l_returnflag = 'R'``), which are reviews. The publication date of a book is the
-date of its earliest line item. Aggregates are taken per (book, user) before any join,
-so the joins see one row per pair.
+"""Reports of a book service: recent books, ratings, publishers, authors and heavy raters.
+
+``books`` has one row per book with ``book_id``, ``author``, ``publisher``, ``pages`` and ``published``;
+``ratings`` has ``book_id``, ``user_id`` and ``score``; ``reviews`` has ``book_id`` and ``user_id``.
+Aggregates are taken per book and user before any join, so the joins see one row per pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodlytics.functions.numeric import safe_div
-from prodlytics.sources.tables import load
-
-
-
-def _is_review():
-    return F.col("l_returnflag").eqNullSafe(F.lit("R"))
-
-
-def _ratings(spark, data_dir) -> DataFrame:
-    li = load(spark, data_dir, "lineitem")
-    return li.where(~_is_review()).select(
-        F.col("l_partkey").alias("book_id"), F.col("l_suppkey").alias("user_id"),
-        (F.pmod(F.col("l_linenumber") - 1, F.lit(5)) + 1).alias("score"))
 
 
-def _reviews(spark, data_dir) -> DataFrame:
-    li = load(spark, data_dir, "lineitem")
-    return li.where(_is_review()).select(F.col("l_partkey").alias("book_id"), F.col("l_suppkey").alias("user_id"))
+def count_after(books: DataFrame, date: str = "1995-01-01") -> DataFrame:
+    """Number of books whose publication date is strictly after ``date``."""
+    return books.where(F.col("published") > F.to_date(F.lit(date))).agg(F.count(F.lit(1)).alias("books"))
 
 
-def books_count_after(spark: SparkSession, data_dir: str, date: str = "1995-01-01") -> DataFrame:
-    """Books whose publication date is strictly after ``date``."""
-    li = load(spark, data_dir, "lineitem")
-    pub = li.groupBy(F.col("l_partkey").alias("book_id")).agg(F.to_date(F.min("l_shipdate")).alias("d"))
-    books = load(spark, data_dir, "part").select(F.col("p_partkey").alias("book_id"))
-    return (books.join(pub, "book_id").where(F.col("d") > F.to_date(F.lit(date)))
-            .agg(F.count(F.lit(1)).alias("books")))
-
-
-def books_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_summary(books: DataFrame, ratings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Ratings, mean score and reviews by raters of the same book, per book."""
-    per_pair = _ratings(spark, data_dir).groupBy("book_id", "user_id").agg(
+    per_pair = ratings.groupBy("book_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.count("score").alias("ns"))
-    reviews = _reviews(spark, data_dir).groupBy("book_id", "user_id").agg(F.count(F.lit(1)).alias("r"))
+    reviews = reviews.groupBy("book_id", "user_id").agg(F.count(F.lit(1)).alias("r"))
     counted = reviews.join(per_pair.select("book_id", "user_id"), ["book_id", "user_id"], "left_semi") \
         .groupBy("book_id").agg(F.sum("r").alias("reviews"))
     per_book = per_pair.groupBy("book_id").agg(F.sum("n").alias("ratings"), F.sum("s").alias("s"),
                                                F.sum("ns").alias("ns"))
-    books = load(spark, data_dir, "part").select(F.col("p_partkey").alias("book_id"))
-    out = books.join(per_book, "book_id", "left").join(counted, "book_id", "left")
+    out = books.select("book_id").join(per_book, "book_id", "left").join(counted, "book_id", "left")
     return out.select("book_id", F.coalesce("ratings", F.lit(0)).cast("long").alias("ratings"),
                       safe_div("s", "ns").alias("avg_rating"),
                       F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"))
 
 
-def books_top_publishers(spark: SparkSession, data_dir: str, min_pages: int = 25, k: int = 5) -> DataFrame:
+def top_publishers(books: DataFrame, min_pages: int = 25, k: int = 5) -> DataFrame:
     """The ``k`` publishers with most books over ``min_pages`` pages (filter per book)."""
-    p = load(spark, data_dir, "part").where(F.col("p_size") > min_pages)
-    per = p.groupBy(F.col("p_brand").alias("publisher")).agg(F.count(F.lit(1)).alias("books"))
+    per = books.where(F.col("pages") > min_pages).groupBy("publisher").agg(F.count(F.lit(1)).alias("books"))
     top = per.orderBy(F.desc("books"), F.asc("publisher")).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("books"), F.asc("publisher"))).alias("rank"),
                       "publisher", "books")
 
 
-def books_top_author(spark: SparkSession, data_dir: str, min_ratings: int = 20) -> DataFrame:
+def top_author(books: DataFrame, ratings: DataFrame, min_ratings: int = 20) -> DataFrame:
     """The author with the best mean of per-book mean scores over books with enough ratings."""
-    per_book = _ratings(spark, data_dir).groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"))
+    per_book = ratings.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"))
     qual = per_book.where(F.col("n") >= min_ratings)
-    authors = load(spark, data_dir, "part").select(F.col("p_partkey").alias("book_id"),
-                                                   F.col("p_type").alias("author"))
-    per_author = qual.join(authors, "book_id").groupBy("author").agg(
+    per_author = qual.join(books.select("book_id", "author"), "book_id").groupBy("author").agg(
         F.count(F.lit(1)).alias("books"), F.avg("mean").alias("score"))
     return per_author.orderBy(F.desc("score"), F.asc("author")).limit(1).select("author", "books", "score")
 
 
-def books_power_user_reviews(spark: SparkSession, data_dir: str, min_ratings: int = 500) -> DataFrame:
+def power_user_reviews(ratings: DataFrame, reviews: DataFrame, min_ratings: int = 500) -> DataFrame:
     """Mean review count of users with more than ``min_ratings`` ratings and any review."""
-    heavy = _ratings(spark, data_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("n")) \
+    heavy = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") > min_ratings).select("user_id")
-    per_user = _reviews(spark, data_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"))
+    per_user = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"))
     j = per_user.join(heavy, "user_id", "left_semi")
     return j.agg(F.count(F.lit(1)).alias("users"), F.avg(F.col("reviews").cast("double")).alias("mean_reviews"))
 
 
-def books_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_report(books: DataFrame, ratings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The five book reports in one long table ``(report, item, metric, value)``."""
     s = F.lit(None).cast("string")
     parts = [
-        books_count_after(spark, data_dir).select(F.lit("count_after").alias("report"), s.alias("item"),
+        count_after(books).select(F.lit("count_after").alias("report"), s.alias("item"),
                                                   F.lit("books").alias("metric"),
                                                   F.col("books").cast("double").alias("value")),
-        books_rating_summary(spark, data_dir).select(
+        rating_summary(books, ratings, reviews).select(
             F.lit("rating_summary").alias("report"), F.col("book_id").cast("string").alias("item"),
             F.explode(F.array(F.struct(F.lit("ratings").alias("m"), F.col("ratings").cast("double").alias("v")),
                               F.struct(F.lit("avg_rating").alias("m"), F.col("avg_rating").alias("v")),
                               F.struct(F.lit("reviews").alias("m"), F.col("reviews").cast("double").alias("v"))
                               )).alias("x")).select("report", "item", F.col("x.m").alias("metric"),
                                                     F.col("x.v").alias("value")),
-        books_top_publishers(spark, data_dir).select(
+        top_publishers(books).select(
             F.lit("top_publishers").alias("report"), F.col("publisher").alias("item"),
             F.format_string("rank %d", "rank").alias("metric"), F.col("books").cast("double").alias("value")),
-        books_top_author(spark, data_dir).select(F.lit("top_author").alias("report"),
+        top_author(books, ratings).select(F.lit("top_author").alias("report"),
                                                  F.col("author").alias("item"), F.lit("score").alias("metric"),
                                                  F.col("score").alias("value")),
-        books_power_user_reviews(spark, data_dir).select(
+        power_user_reviews(ratings, reviews).select(
             F.lit("power_user_reviews").alias("report"), s.alias("item"), F.lit("mean_reviews").alias("metric"),
             F.col("mean_reviews").alias("value")),
     ]
@@ -117,43 +87,3 @@ def books_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-_RATINGS = """r AS (SELECT l_partkey AS book_id, l_suppkey AS user_id, ((l_linenumber - 1) % 5 + 5) % 5 + 1 AS score
-      FROM lineitem WHERE l_returnflag IS DISTINCT FROM 'R')"""
-_REVIEWS = """v AS (SELECT l_partkey AS book_id, l_suppkey AS user_id FROM lineitem
-      WHERE l_returnflag IS NOT DISTINCT FROM 'R')"""
-
-RECENT_BOOKS_SQL = """
-WITH pub AS (SELECT l_partkey AS book_id, CAST(min(l_shipdate) AS DATE) AS d FROM lineitem GROUP BY 1)
-SELECT count(*) AS books FROM part JOIN pub ON part.p_partkey = pub.book_id WHERE pub.d > DATE '1995-01-01'
-"""
-
-BOOK_RATING_SUMMARY_SQL = "WITH " + _RATINGS + ", " + _REVIEWS + """,
-pr AS (SELECT book_id, count(*) AS ratings, avg(score) AS avg_rating FROM r GROUP BY 1),
-rv AS (SELECT book_id, count(*) AS reviews FROM v
-       WHERE EXISTS (SELECT 1 FROM r WHERE r.book_id = v.book_id AND r.user_id = v.user_id) GROUP BY 1)
-SELECT p_partkey AS book_id, coalesce(pr.ratings, 0) AS ratings, pr.avg_rating, coalesce(rv.reviews, 0) AS reviews
-FROM part LEFT JOIN pr ON part.p_partkey = pr.book_id LEFT JOIN rv ON part.p_partkey = rv.book_id
-"""
-
-TOP_PUBLISHERS_SQL = """
-WITH c AS (SELECT p_brand AS publisher, count(*) AS books FROM part WHERE p_size > 25 GROUP BY 1)
-SELECT CAST(row_number() OVER (ORDER BY books DESC, publisher) AS INTEGER) AS rank, publisher, books
-FROM c ORDER BY books DESC, publisher LIMIT 5
-"""
-
-TOP_AUTHOR_SQL = "WITH " + _RATINGS + """,
-b AS (SELECT book_id, count(*) AS n, avg(score) AS mean FROM r GROUP BY 1 HAVING count(*) >= 20),
-a AS (SELECT p_type AS author, count(*) AS books, avg(mean) AS score FROM b JOIN part ON part.p_partkey = b.book_id
-      GROUP BY 1)
-SELECT author, books, score FROM a ORDER BY score DESC, author LIMIT 1
-"""
-
-HEAVY_RATER_REVIEWS_SQL = "WITH " + _RATINGS + ", " + _REVIEWS + """,
-h AS (SELECT user_id FROM r GROUP BY 1 HAVING count(*) > 500),
-u AS (SELECT user_id, count(*) AS reviews FROM v WHERE user_id IN (SELECT user_id FROM h) GROUP BY 1)
-SELECT count(*) AS users, avg(reviews) AS mean_reviews FROM u
-"""

@@ -39,6 +39,7 @@ SCHEMAS: dict[str, str] = {
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, "
                 "l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
                 "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz",
+    "nation": "n_nationkey int, n_name string, n_regionkey int",
     "supplier": "s_suppkey bigint, s_name string, s_nationkey int, s_acctbal double",
     "borrowers": "borrower_id bigint, children int, days_employed double, age int, education string, "
                  "family_status string, gender string, income_type string, debt int, total_income double, "

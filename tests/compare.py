@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["feed_log", "app_events", "new_users", "test_members", "visits", "purchases", "ad_costs",
-          "subscribers", "usage_log", "plans", "gym_members", "listings", "part", "lineitem", "supplier",
+          "subscribers", "usage_log", "plans", "gym_members", "listings", "part", "lineitem", "supplier", "nation",
           "pages", "borrowers", "lexicon", "game_sales", "venues"]
 
 
