@@ -13,8 +13,7 @@ words. Repeated items are reported each.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,20 +55,41 @@ def tile(item_at: np.ndarray, text_at: np.ndarray, width: int) -> list[tuple[int
     return out
 
 
+def ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``low`` up to its ``high``, and the index of the range that each is from."""
+    sizes = high - low
+    which = np.repeat(np.arange(len(low)), sizes)
+    return np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes - low, sizes), which
+
+
 class Benchmark:
-    """The windows of a block of benchmark items."""
+    """The windows of a block of benchmark items.
+
+    Windows that many items share, such as those of a common instruction, don't make an item a candidate
+    as long as all of them together cover too little of it: a text that holds enough of the item must hold
+    another of its windows too. Candidates are then compared by all windows, so no leak is lost.
+    """
 
     def __init__(self, item_ids: list, texts: pa.Array):
         words = Texts(texts, PLAIN)
         hashes = window_hashes(words.word_hashes(), TILE)
         at = np.flatnonzero(words.words_left >= TILE)
         self.item_ids, self.sizes = item_ids, words.n_words
-        self.items = words.text_of_word[at]
-        self.places = at - words.first[self.items]
-        order = np.argsort(hashes[at], kind="stable")
-        self.items, self.places = self.items[order], self.places[order]
-        self.seeds, self.begin = np.unique(hashes[at][order], return_index=True)
-        self.begin = np.append(self.begin, len(at))
+        items = words.text_of_word[at]
+        self.begin = np.searchsorted(items, np.arange(len(words) + 1))
+        self.seeds, self.seed_of = np.unique(hashes[at], return_inverse=True)
+        held = np.unique(np.stack([self.seed_of, items]), axis=1)  # each seed of each item once
+        n_items = np.bincount(held[0], minlength=len(self.seeds))
+        common = np.full(len(words), np.iinfo(np.int64).max)  # seeds in more items than this are left out
+        for most in 2 ** np.arange(int(n_items.max(initial=1)).bit_length())[::-1]:
+            covered = np.zeros(len(words.starts), bool)
+            for k in range(TILE):
+                covered[at[n_items[self.seed_of] > most] + k] = True
+            low = np.bincount(words.text_of_word[covered], minlength=len(words)) < COVERAGE * self.sizes
+            common[low] = most
+        telling = held[:, n_items[held[0]] <= common[held[1]]]
+        self.candidates = telling[1]
+        self.first = np.searchsorted(telling[0], np.arange(len(self.seeds) + 1))
 
     def leaks(self, texts: Texts) -> list[list[dict]]:
         out = [[] for _ in range(len(texts))]
@@ -78,17 +98,22 @@ class Benchmark:
             return out
         near = np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)
         hits = np.flatnonzero((self.seeds[near] == hashes) & (texts.words_left[:len(hashes)] >= TILE))
-        pairs = defaultdict(list)
-        for at, seed, text in zip(hits.tolist(), near[hits].tolist(), texts.text_of_word[hits].tolist()):
-            for k in range(self.begin[seed], self.begin[seed + 1]):
-                pairs[text, self.items[k]].append((self.places[k], at))
-        for (text, item), found in pairs.items():
-            if len(found) * TILE < COVERAGE * self.sizes[item]:
-                continue  # each seed adds at most TILE words
-            tiles = tile(*np.array(found).T, TILE)
-            coverage = sum(length for _, _, length in tiles) / int(self.sizes[item])
-            if coverage >= COVERAGE:
-                out[text].append({"item_id": self.item_ids[item], "coverage": coverage, "tiles": len(tiles)})
+        found, cuts = np.unique(texts.text_of_word[hits], return_index=True)
+        for text, places in zip(found.tolist(), np.split(hits, cuts[1:])):
+            places = places[np.argsort(near[places], kind="stable")]
+            seeds = near[places]
+            once = np.unique(seeds)
+            candidates = np.unique(self.candidates[ranges(self.first[once], self.first[once + 1])[0]])
+            for item in candidates.tolist():
+                own = self.seed_of[self.begin[item]:self.begin[item + 1]]
+                low, high = np.searchsorted(seeds, own), np.searchsorted(seeds, own, "right")
+                if np.count_nonzero(high > low) * TILE < COVERAGE * self.sizes[item]:
+                    continue  # each window covers at most TILE words
+                at, item_at = ranges(low, high)
+                tiles = tile(item_at, places[at], TILE)
+                coverage = sum(length for _, _, length in tiles) / int(self.sizes[item])
+                if coverage >= COVERAGE:
+                    out[text].append({"item_id": self.item_ids[item], "coverage": coverage, "tiles": len(tiles)})
         return out
 
 
@@ -96,9 +121,10 @@ def block_finder(spark: SparkSession, block: pa.Table) -> Callable[[Column], Col
     known = spark.sparkContext.broadcast((block["item_id"].to_pylist(), block["text"].combine_chunks()))
     kind = pa.list_(pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.int32()}))
 
-    def find(column: pa.Array) -> pa.Array:
-        items = Benchmark(*known.value)
-        return pa.array([x for a, b in slices(column) for x in items.leaks(Texts(column.slice(a, b - a), PLAIN))], kind)
+    def find(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        items = Benchmark(*known.value)  # once per task
+        for column in columns:
+            yield pa.array([x for a, b in slices(column) for x in items.leaks(Texts(column.slice(a, b - a), PLAIN))], kind)
 
     return F.arrow_udf(find, LEAKS)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from prodlytics.llm import bpe, language, leaks, licenses, lines, near_duplicates, passages, quality, resample, toxicity
+from prodlytics.llm.words import PLAIN, Texts
 from prodlytics.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -167,6 +168,30 @@ def test_reordered_benchmark_passage_is_found(spark, docs):
     assert all(r[0] == [] for r in docs.select(find(docs["text"])).collect())
 
 
+def test_leaks_match_a_comparison_of_all_texts_and_items():
+    rng = random.Random(12)
+    text = lambda most: " ".join(rng.choice("abc") for _ in range(rng.randrange(most)))
+    phrase = "pick one of these five answers"  # shared by many items
+    for _ in range(40):
+        items = [rng.choice([text(16), f"{phrase} {text(14)}", phrase]) for _ in range(12)]
+        texts = [rng.choice([text(40), f"{text(9)} {phrase} {text(20)}", None, ""]) for _ in range(12)]
+        found = leaks.Benchmark(list(range(12)), pa.array(items, pa.string())).leaks(Texts(pa.array(texts, pa.string()), PLAIN))
+        for t, leaked in zip(texts, found):
+            expected = {}
+            for i, item in enumerate(items):
+                tiles = greedy_tiles(item.split(), (t or "").split(), leaks.TILE)
+                if tiles and sum(n for *_, n in tiles) >= leaks.COVERAGE * len(item.split()):
+                    expected[i] = len(tiles)
+            assert {x["item_id"]: x["tiles"] for x in leaked} == expected
+
+
+def test_common_phrase_makes_no_candidates():
+    items = pa.array([f"pick one of these five answers {' '.join(f'w{i}x{k}' for k in range(9))}" for i in range(50)])
+    benchmark = leaks.Benchmark(list(range(50)), items)
+    assert len(benchmark.candidates) == 50 * 9  # the two windows within the phrase don't count
+    assert benchmark.leaks(Texts(pa.array(["x pick one of these five answers y"]), PLAIN)) == [[]]
+
+
 def test_quality_measures(spark, docs, no_docs):
     for (_, text), found in zip(corpus(), quality.text_measures(pa.array([t for _, t in corpus()], pa.string())).to_pylist()):
         words = WORD.findall(text or "")
