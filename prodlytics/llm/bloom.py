@@ -70,8 +70,11 @@ def seen_filter(blocks: DataFrame, twice: bool, megabytes: int) -> BloomFilter:
         once = defaultdict(lambda: BloomFilter(16 * size, segments=1))
         out = defaultdict(lambda: BloomFilter(size, segments=1))
         for batch in batches:
+            parts = defaultdict(list)
             for segment, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes = np.frombuffer(packed.as_buffer(), U64)
+                parts[segment].append(np.frombuffer(packed.as_buffer(), U64))
+            for segment, found in parts.items():
+                hashes = np.concatenate(found)
                 if twice:
                     hashes, n = np.unique(hashes, return_counts=True)
                     again = once[segment].test(hashes) | (n > 1)
@@ -84,6 +87,7 @@ def seen_filter(blocks: DataFrame, twice: bool, megabytes: int) -> BloomFilter:
 
     whole = BloomFilter(size)
     parts = whole.bits.reshape(SEGMENTS, -1)
-    for row in blocks.repartition("segment").mapInArrow(fold, "segment bigint, bits binary").toLocalIterator():
+    # Collected at once: an iterator would run the tasks one after the other.
+    for row in blocks.repartition("segment").mapInArrow(fold, "segment bigint, bits binary").collect():
         parts[row["segment"]] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
     return whole

@@ -33,7 +33,8 @@ from prodlytics.sources.tables import table_path
 
 WINDOW = 20
 BLOCK = WINDOW // 2
-FILTER_MEGABYTES = 16
+FILTER_MEGABYTES = (16, 256)  # least and most
+TEXT_PER_MEGABYTE = 60_000_000  # bytes of text, about ten million words, that fill a megabyte of filter well
 NO_ID = np.iinfo(np.int64).min
 PLACES = "segment bigint, docs binary, starts binary, hashes binary"
 
@@ -190,12 +191,20 @@ def keep_first(texts: pa.Array, repeats: pa.Array) -> pa.Array:
                                       ["text", "n_words", "n_removed"])
 
 
-def drop_repeated_passages(spark: SparkSession, docs: DataFrame, filter_megabytes: int = FILTER_MEGABYTES) -> DataFrame:
+def filter_size(text_bytes: int) -> int:
+    """Megabytes, a power of two, of a filter for that much text."""
+    least, most = FILTER_MEGABYTES
+    return min(max(1 << (text_bytes // TEXT_PER_MEGABYTE).bit_length(), least), most)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, filter_megabytes: int | None = None) -> DataFrame:
     """``doc``, a struct of the columns of ``docs``, and ``kept``: ``text``, ``n_words``, ``n_removed``.
 
-    ``doc_id`` must be an integer. The filters hold about ten million words of text per
-    megabyte well; beyond that, more windows are compared exactly.
+    ``doc_id`` must be an integer. The filters grow with the text unless ``filter_megabytes``
+    is given; when they fill up, more windows are compared and the result stays the same.
     """
+    if filter_megabytes is None:
+        filter_megabytes = filter_size(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     index = spark.sparkContext.broadcast(seen_filter(block_index(docs), False, filter_megabytes))  # of fixed size
     anchors = spark.sparkContext.broadcast(seen_filter(block_hits(docs, index), True, filter_megabytes))
     index.unpersist()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from prodlytics.llm import bpe, language, leaks, licenses, lines, near_duplicates, passages, quality, resample, toxicity
+from prodlytics.llm import bloom, bpe, language, leaks, licenses, lines, near_duplicates, passages, quality, resample, toxicity
 from prodlytics.llm.words import PLAIN, Texts
 from prodlytics.operators.components import connected_components
 
@@ -261,6 +261,28 @@ def test_models_on_held_out_documents(spark, sf01):
     assert scores.predicted[scores.toxic == 1].mean() > 0.85 and scores.predicted[scores.toxic == 0].mean() < 0.05
 
 
+def test_filter_tasks_run_together(spark):
+    """The jobs that build a filter don't grow with the number of tasks."""
+    hashes = [{"segment": i, "hashes": np.array([(i << 56) + j for j in (1, 1, 2)], np.uint64).tobytes()} for i in range(64)]
+    blocks = spark.createDataFrame(hashes, "segment long, hashes binary")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    spark.sparkContext.setJobGroup("one filter", "")
+    try:
+        found = bloom.seen_filter(blocks, True, 1)
+    finally:
+        spark.conf.set(setting, before)
+        spark.sparkContext.setJobGroup("other", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one filter")) <= 2
+    assert all((i << 56) + 1 in found and (i << 56) + 2 not in found for i in range(64))
+
+
+def test_passage_filters_grow_with_the_text():
+    sizes = [passages.filter_size(n * 10**9) for n in (0, 1, 6, 12)]
+    assert sizes == [16, 32, 128, 256]
+
+
 def test_single_odd_texts_get_no_centroid():
     rng = np.random.default_rng(1)
     usual = np.repeat(np.eye(6)[:2], 100, axis=0) + rng.uniform(0, 0.1, (200, 6))
