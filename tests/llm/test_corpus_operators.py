@@ -302,11 +302,25 @@ def test_every_language_with_toxic_texts_gets_a_threshold(spark, tmp_path):
     made = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
     made.select("doc_id", "text", "lang").write.parquet(f"{tmp_path}/documents.parquet")
     made.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
-    training, calibration = toxicity.labelled_texts(spark, str(tmp_path), 200)
-    assert training.count() == 200 and training.join(calibration, "doc_id").count() == 0
+    training, calibration = toxicity.labelled_texts(spark, str(tmp_path))
+    learned = made.filter("crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 3 <> 1").count()
+    assert training.count() + calibration.count() == learned and training.join(calibration, "doc_id").count() == 0
     assert set(toxicity.fit_classifier(training, calibration).thresholds) == {"de", "en"}
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Counts cover all parts, and the network does not depend on the order of the rows."""
+    # Texts and labels are made up for the test.
+    rows = [(i, f"{'awful' if i % 4 == 0 else 'kind'} words number {i}", int(i % 4 == 0)) for i in range(900)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    nets = []
+    for dealt in (made.repartition(2), made.repartition(7)):
+        parts = toxicity.packed_parts(spark, dealt.repartition(10, "doc_id"))
+        assert toxicity.sum_over_parts(parts, toxicity.texts_with_bucket)[-2:].tolist() == [675, 225]
+        nets.append(toxicity.train_network(parts).flat())
+    assert (nets[0] == nets[1]).all()
+
+
 def test_models_without_labels(spark, docs):
     assert {r["lang_pred"] for r in language.identify_languages(spark, docs, None).collect()} == {"und"}
     unlabelled = docs.selectExpr("doc_id", "text", "'en' AS lang")
