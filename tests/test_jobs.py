@@ -174,6 +174,16 @@ def test_churn_models_beat_majority_class(spark, sf01, model):
     assert _rows(model(spark, sf01)) == _rows(preds)
 
 
+def test_confusion_metrics_broadcast_no_members(spark, capsys):
+    members = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0), (5, None), (None, 1)], "member_id long, churn int")
+    predictions = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0), (6, 1), (None, 1)], "member_id long, prediction int")
+    found = gym.confusion_metrics(predictions, members, "m")
+    assert [tuple(r) for r in found.collect()] == [("m", 1, 1, 1, 1, 0.5, 0.5, 0.5)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_kmeans_laws(spark, sf001):
     seg = gym.kmeans_segments(spark, sf001).toPandas()
     m = pd.read_parquet(os.path.join(sf001, "gym_members.parquet"))
